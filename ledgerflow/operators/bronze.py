@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow import preset
 from ledgerflow.functions import month_start, parse_issue_date, rounded_total, salted_hash, utc_iso_text
@@ -14,6 +15,14 @@ PERSON_COLUMNS: tuple[str, ...] = ("nit_receptor", "nombre_receptor")
 
 # Column order of the bronze table.
 BRONZE_COLUMNS: tuple[str, ...] = preset.EXPORT_COLUMNS + (preset.SOURCE_FILE, preset.LOAD_TIME, "periodo")
+BRONZE_SCHEMA = T.StructType(
+    preset.EXPORT_SCHEMA.fields
+    + [
+        T.StructField(preset.SOURCE_FILE, T.StringType()),
+        T.StructField(preset.LOAD_TIME, T.StringType()),
+        T.StructField("periodo", T.DateType()),
+    ]
+)
 
 
 def is_person_document(types: tuple[str, ...] = preset.PERSON_DOCUMENT_TYPES):

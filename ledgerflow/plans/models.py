@@ -21,9 +21,11 @@ from ledgerflow.sources.tables import ExportTables
 class InvoiceModels:
     """Bronze, silver and gold models of one export, in dependency order."""
 
-    def __init__(self, tables: ExportTables, salt: str = preset.DEFAULT_SALT):
+    def __init__(self, tables: ExportTables, salt: str = preset.DEFAULT_SALT, bronze: DataFrame | None = None):
+        """``bronze`` replaces the bronze history derived from the tables, for loads kept elsewhere."""
         self.tables = tables
         self.salt = salt
+        self._bronze = bronze
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -32,6 +34,8 @@ class InvoiceModels:
 
     @cached_property
     def bronze(self) -> DataFrame:
+        if self._bronze is not None:
+            return self._bronze.select(*bronze_ops.BRONZE_COLUMNS)
         return self.lines.select(*bronze_ops.BRONZE_COLUMNS)
 
     @cached_property

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow import __version__, preset
 from ledgerflow.operators import checks, dimensions, facts, silver, storage
 from ledgerflow.operators.bronze import bronze_history
-from ledgerflow.session import storage_root
+from ledgerflow.session import path_exists, storage_root
 from ledgerflow.sources.tables import ExportTables, read_export_tables
 
 log = logging.getLogger(__name__)
@@ -29,12 +29,6 @@ GOLD_TABLES: tuple[str, ...] = ("dim_fecha", "dim_tercero", "dim_categoria", "fc
 REPORT_TABLES: tuple[str, ...] = ("rpt_documentos", "rpt_balance_mensual")
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 class StepLog:
     """Completion markers of the refresh steps, kept beside their outputs."""
 
@@ -47,8 +41,7 @@ class StepLog:
         return f"{self.target}/_steps/{step}"
 
     def done(self, step: str) -> bool:
-        path, fs = _fs_path(self.spark, self._marker(step))
-        if not fs.exists(path):
+        if not path_exists(self.spark, self._marker(step)):
             return False
         recorded = self.spark.read.json(self._marker(step)).collect()
         return bool(recorded) and recorded[0]["fingerprint"] == self.fingerprint

@@ -18,13 +18,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow import preset
 from ledgerflow.operators import dimensions, facts, silver
-from ledgerflow.operators.bronze import BRONZE_COLUMNS
+from ledgerflow.operators.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
+from ledgerflow.session import path_exists
 
 BATCH = "_batch_id"
+CHANGES_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField(BATCH, T.LongType())])
 
 
 def latest_versions(bronze_stream: DataFrame) -> DataFrame:
@@ -36,7 +39,9 @@ def latest_versions(bronze_stream: DataFrame) -> DataFrame:
 
 def read_latest_documents(spark: SparkSession, output: str) -> DataFrame:
     """The maintained documents, untyped: the newest emitted version of every id."""
-    changes = spark.read.parquet(f"{output}/changes")
+    if not path_exists(spark, f"{output}/changes"):
+        return spark.createDataFrame([], BRONZE_SCHEMA)
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(f"{output}/changes")
     newest = changes.groupBy("cufe_cude").agg(F.max(F.struct(BATCH, *BRONZE_COLUMNS)).alias("_v"))
     return newest.select(*[F.col(f"_v.{c}").alias(c) for c in BRONZE_COLUMNS])
 
@@ -96,3 +101,10 @@ def start_monthly_balance(
         balance.write.mode("overwrite").parquet(f"{output}/balance")
 
     return start_latest_documents(bronze_stream, output, checkpoint, rebuild_balance, trigger)
+
+
+def read_monthly_balance(spark: SparkSession, output: str, categories: DataFrame) -> DataFrame:
+    """The maintained monthly balance; before the first batch, the balance of no documents."""
+    if not path_exists(spark, f"{output}/balance"):
+        return monthly_balance_from(typed_latest_documents(spark, output), categories)
+    return spark.read.parquet(f"{output}/balance")
