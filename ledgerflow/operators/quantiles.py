@@ -45,7 +45,7 @@ def _order_statistics(values: DataFrame, ranks: list[int], lo: float | None, hi:
         for row in rows:
             if row["cum"] >= k and row["cum"] - row["c"] < k:
                 found[rank] = row["v"]
-    return found if len(found) == len(ranks) else None
+    return found if len(found) == len(set(ranks)) else None
 
 
 def exact_quantiles(df: DataFrame, column: str, probabilities: list[float], accuracy: int = DEFAULT_ACCURACY) -> list[float | None]:
