@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import preset
@@ -42,15 +42,17 @@ def keep_latest(bronze: DataFrame, key: str = "cufe_cude", load_time: str = pres
 
     Ties between differing rows of the same load go to the row greatest in
     the remaining columns, in table order, null lowest, so the winner never
-    depends on input order.  All null ids form one group.  The winner is the
-    maximum of a struct led by the load time, which Spark combines map-side:
-    a document repeated in thousands of files, or a hot null id, reaches the
-    shuffle as one row per partition.
+    depends on input order.  All null ids form one group.  Spark plans the
+    first-row filter as a window group limit on both sides of the shuffle:
+    each map task keeps one row per id before anything is exchanged, so a
+    document repeated in thousands of files, or a hot null id, reaches the
+    shuffle as one row per task.
     """
     columns = bronze.columns
-    ordered = [load_time] + [c for c in columns if c != load_time]
-    latest = bronze.groupBy(key).agg(F.max(F.struct(*ordered)).alias("_latest"))
-    return latest.select(*[F.col(f"_latest.{c}").alias(c) for c in columns])
+    order = [F.col(load_time).desc()] + [F.col(c).desc_nulls_last() for c in columns if c != load_time]
+    newest_first = Window.partitionBy(key).orderBy(*order)
+    ranked = bronze.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.filter(F.col("_rank") == 1).drop("_rank")
 
 
 def silver_documents(bronze: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def replaced_months(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     Per (anio, mes) the surviving workbook is the latest by (export time,
     workbook id) among accepted workbooks holding lines of that month.  The
     winners table has one row per month, so it is broadcast and the lines are
-    filtered without a shuffle.
+    filtered without a shuffle; only the small per-month maxima are shuffled.
     """
     accepted = accepted_workbooks(rows, workbooks).select(
         "workbook_id",
@@ -72,7 +72,8 @@ def replaced_months(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     winners = lines.groupBy("anio", "mes").agg(
         F.max(F.struct("exported_at", "workbook_id")).getField("workbook_id").alias("workbook_id")
     )
-    survivors = lines.join(broadcast_if_small(winners), ["anio", "mes", "workbook_id"], "left_semi")
+    # One row per (four-digit year, month): never more than 119,988 rows.
+    survivors = lines.join(F.broadcast(winners), ["anio", "mes", "workbook_id"], "left_semi")
     return survivors.select(*FOLDER_COLUMNS, "anio", "mes")
 
 

@@ -18,8 +18,18 @@ from ledgerflow.session import fresh_folder
 from ledgerflow.sources.tables import read_export_tables, read_table
 
 
-def _models(spark: SparkSession, tables_dir: str) -> InvoiceModels:
-    return InvoiceModels(read_export_tables(spark, tables_dir))
+def _models(spark: SparkSession, tables_dir: str, written: tuple[str, ...] | None = None) -> InvoiceModels:
+    """Models of one export; models read by several others are written once to a fresh folder."""
+    workspace = fresh_folder(spark, "models")
+    tables = read_export_tables(spark, tables_dir)
+    if written is None:
+        return InvoiceModels(tables, workspace=workspace)
+    return InvoiceModels(tables, workspace=workspace, written=written)
+
+
+def _checked_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Every model written once, since the data checks read each of them many times."""
+    return _models(spark, tables_dir, written=InvoiceModels.ALL_MODELS).by_model_name()
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,23 +264,23 @@ def payment_terms_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.check_not_null(_models(spark, tables_dir).by_model_name())
+    return checks.check_not_null(_checked_models(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.check_unique(_models(spark, tables_dir).by_model_name())
+    return checks.check_unique(_checked_models(spark, tables_dir))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.check_accepted_values(_models(spark, tables_dir).by_model_name())
+    return checks.check_accepted_values(_checked_models(spark, tables_dir))
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.check_relationships(_models(spark, tables_dir).by_model_name())
+    return checks.check_relationships(_checked_models(spark, tables_dir))
 
 
 def run_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.run_checks(_models(spark, tables_dir).by_model_name())
+    return checks.run_checks(_checked_models(spark, tables_dir))
 
 
 # Profile --------------------------------------------------------------------------------

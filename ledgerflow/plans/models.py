@@ -1,9 +1,11 @@
-"""The model graph from the export tables to the reports, built lazily.
-
-Each property is a DataFrame defined from the ones it depends on; nothing
-runs until an output is written or collected.  Within one plan Spark reuses
-identical shuffles, and the refresh job writes each layer once so that the
-layers above read a table instead of recomputing it.
+"""The model graph from the export tables to the reports.
+
+Each property is a DataFrame defined from the ones it depends on.  A model
+that feeds several others (silver documents, the classified documents, the
+dimensions and facts) is written once as a Parquet table when a
+``workspace`` folder is given, and every consumer reads that table: the
+deduplication shuffle never runs twice, and a lost executor does not send
+the whole lineage back to the raw export.
 """
 
 from __future__ import annotations
@@ -21,11 +23,34 @@ from ledgerflow.sources.tables import ExportTables
 class InvoiceModels:
     """Bronze, silver and gold models of one export, in dependency order."""
 
-    def __init__(self, tables: ExportTables, salt: str = preset.DEFAULT_SALT, bronze: DataFrame | None = None):
-        """``bronze`` replaces the bronze history derived from the tables, for loads kept elsewhere."""
+    def __init__(
+        self,
+        tables: ExportTables,
+        salt: str = preset.DEFAULT_SALT,
+        bronze: DataFrame | None = None,
+        workspace: str | None = None,
+        written: tuple[str, ...] = ("slv_documentos_clasificados",),
+    ):
+        """``bronze`` replaces the bronze history derived from the tables, for loads kept elsewhere.
+
+        ``workspace`` is a shared folder (on a cluster, below the checkpoint
+        folder) where the models named in ``written`` are written once.  The
+        classified documents are the default: every dimension and fact reads
+        them, and they carry the deduplication shuffle.
+        """
         self.tables = tables
         self.salt = salt
         self._bronze = bronze
+        self.workspace = workspace.rstrip("/") if workspace else None
+        self.written = frozenset(written)
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        """A model read by several others: written once to the workspace when asked, else left lazy."""
+        if self.workspace is None or name not in self.written:
+            return df
+        location = f"{self.workspace}/{name}"
+        df.write.mode("overwrite").parquet(location)
+        return df.sparkSession.read.parquet(location)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -44,15 +69,15 @@ class InvoiceModels:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return silver.type_documents(self.latest)
+        return self._shared(silver.type_documents(self.latest), "slv_documentos")
 
     @cached_property
     def classified(self) -> DataFrame:
-        return silver.silver_classified(self.silver, self.tables.categories)
+        return self._shared(silver.silver_classified(self.silver, self.tables.categories), "slv_documentos_clasificados")
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return dimensions.dim_date(self.classified)
+        return self._shared(dimensions.dim_date(self.classified), "dim_fecha")
 
     @cached_property
     def categories(self) -> DataFrame:
@@ -60,15 +85,15 @@ class InvoiceModels:
 
     @cached_property
     def counterparties(self) -> DataFrame:
-        return dimensions.dim_counterparty(self.classified)
+        return self._shared(dimensions.dim_counterparty(self.classified), "dim_tercero")
 
     @cached_property
     def facts(self) -> DataFrame:
-        return facts.fact_documents(self.classified)
+        return self._shared(facts.fact_documents(self.classified), "fct_documentos")
 
     @cached_property
     def payroll(self) -> DataFrame:
-        return facts.fact_payroll_monthly(self.classified)
+        return self._shared(facts.fact_payroll_monthly(self.classified), "fct_nomina_mensual")
 
     @cached_property
     def report(self) -> DataFrame:
@@ -80,6 +105,11 @@ class InvoiceModels:
     def balance(self) -> DataFrame:
         return facts.report_monthly_balance(self.facts, self.payroll, self.calendar)
 
+    ALL_MODELS: tuple[str, ...] = (
+        "slv_documentos", "slv_documentos_clasificados", "dim_fecha", "dim_tercero", "fct_documentos",
+        "fct_nomina_mensual",
+    )
+
     def by_model_name(self) -> dict[str, DataFrame]:
         """Models and lookups under the table names that the data checks use."""
         return {
