@@ -78,8 +78,14 @@ def replaced_months(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
 
 
 def write_month_partitions(lines: DataFrame, folder: str) -> None:
-    """Write lines into ``anio=YYYY/mes=MM`` partitions, replacing only the months present."""
-    ordered = lines.sortWithinPartitions("anio", "mes", *CLUSTER_COLUMNS)
+    """Write lines into ``anio=YYYY/mes=MM`` partitions, replacing only the months present.
+
+    The rebalance hint lets adaptive execution cut each month into evenly
+    sized files: a month holding a third of the data is split over many
+    tasks, and small months are merged instead of leaving one file per input
+    task and month.
+    """
+    ordered = lines.hint("rebalance", "anio", "mes").sortWithinPartitions("anio", "mes", *CLUSTER_COLUMNS)
     _dynamic_overwrite(ordered.write).partitionBy("anio", "mes").parquet(folder)
 
 
@@ -131,7 +137,7 @@ def create_table_if_absent(spark: SparkSession, table: str, location: str, schem
 def replace_table_months(df: DataFrame, table: str) -> None:
     """Overwrite exactly the months present in ``df``; the table's other months stay as they are."""
     target_columns = df.sparkSession.table(table).columns
-    ordered = df.select(*target_columns).sortWithinPartitions("periodo", *CLUSTER_COLUMNS)
+    ordered = df.select(*target_columns).hint("rebalance", "periodo").sortWithinPartitions("periodo", *CLUSTER_COLUMNS)
     previous = df.sparkSession.conf.get("spark.sql.sources.partitionOverwriteMode")
     df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
