@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(38, 9)
-CONTROL_TOTAL = T.DecimalType(38, 2)
 
 
 def money(value: Column) -> Column:
@@ -30,9 +29,3 @@ def money_sum(value: Column, zero_when_empty: bool = True) -> Column:
     """Sum of money values, nulls adding nothing; 0 (or null) when nothing is summed."""
     total = F.sum(money(value))
     return money(F.coalesce(total, F.lit(0))) if zero_when_empty else money(total)
-
-
-def rounded_total(value: Column) -> Column:
-    """Exact decimal sum of amounts rounded half away from zero to cents; 0 when empty."""
-    total = F.coalesce(F.sum(money(value)), F.lit(0).cast(MONEY))
-    return F.round(total, 2).cast(CONTROL_TOTAL)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import preset
-from ledgerflow.functions import month_start, parse_issue_date, rounded_total, salted_hash, utc_iso_text
+from ledgerflow.functions import month_start, parse_issue_date, salted_hash, utc_iso_text
 from ledgerflow.operators.contract import accepted_workbooks
 from ledgerflow.operators.joins import broadcast_if_small
 
@@ -90,8 +90,10 @@ def bronze_history(rows: DataFrame, workbooks: DataFrame, salt: str = preset.DEF
 
 
 def control_totals(df: DataFrame) -> DataFrame:
-    """Row count and exact total rounded to cents, as compared when reconciling a load."""
-    return df.agg(F.count(F.lit(1)).alias("filas"), rounded_total(F.col("total")).alias("total"))
+    """Row count and the exact sum of totals rounded to cents, as compared when reconciling a load."""
+    from ledgerflow.operators.totals import control_totals_frame
+
+    return control_totals_frame(df.sparkSession, df)
 
 
 # Reference SQL (DuckDB) -----------------------------------------------------------------

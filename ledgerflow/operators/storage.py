@@ -14,15 +14,18 @@ month and reconciled against the folder afterwards.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import preset
-from ledgerflow.functions import parse_issue_date, rounded_total, utc_iso_text
+from ledgerflow.functions import parse_issue_date, utc_iso_text
 from ledgerflow.operators.bronze import add_period, pseudonymize
 from ledgerflow.operators.contract import accepted_workbooks
 from ledgerflow.operators.joins import broadcast_if_small
+from ledgerflow.operators.totals import exact_cent_total
 
 FOLDER_COLUMNS: tuple[str, ...] = preset.EXPORT_COLUMNS + (preset.SOURCE_FILE, preset.LOAD_TIME)
 FOLDER_SCHEMA = T.StructType(
@@ -36,6 +39,15 @@ PUBLISHED_COLUMNS: tuple[str, ...] = FOLDER_COLUMNS + ("periodo",)
 CLUSTER_COLUMNS: tuple[str, ...] = ("grupo", "tipo_de_documento")
 
 
+RECONCILIATION_SCHEMA = T.StructType([
+    T.StructField("filas_local", T.LongType()),
+    T.StructField("total_local", T.DecimalType(38, 2)),
+    T.StructField("filas_tabla", T.LongType()),
+    T.StructField("total_tabla", T.DecimalType(38, 2)),
+    T.StructField("passed", T.BooleanType()),
+])
+
+
 class ReconciliationError(RuntimeError):
     """The published table does not match the folder it was loaded from."""
 
@@ -147,14 +159,12 @@ def replace_table_months(df: DataFrame, table: str) -> None:
 
 
 def reconcile(folder_rows: DataFrame, table_rows: DataFrame) -> DataFrame:
-    """Row counts and cent-rounded totals of folder and table, and whether they agree within tolerance."""
-    local = folder_rows.agg(F.count(F.lit(1)).alias("filas_local"), rounded_total(F.col("total")).alias("total_local"))
-    loaded = table_rows.agg(F.count(F.lit(1)).alias("filas_tabla"), rounded_total(F.col("total")).alias("total_tabla"))
-    both = local.crossJoin(loaded)
-    gap = F.abs(F.col("total_local") - F.col("total_tabla"))
-    return both.select(
-        "filas_local", "total_local", "filas_tabla", "total_tabla",
-        ((F.col("filas_local") == F.col("filas_tabla")) & (gap <= F.lit(preset.RECONCILE_TOLERANCE).cast("decimal(3,2)"))).alias("passed"),
+    """Row counts and exact cent-rounded totals of folder and table, and whether they agree within tolerance."""
+    local_rows, local_total = exact_cent_total(folder_rows)
+    table_count, table_total = exact_cent_total(table_rows)
+    passed = local_rows == table_count and abs(local_total - table_total) <= Decimal(preset.RECONCILE_TOLERANCE)
+    return folder_rows.sparkSession.createDataFrame(
+        [(local_rows, local_total, table_count, table_total, passed)], RECONCILIATION_SCHEMA
     )
 
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import fold_header, parse_issue_date, parse_reception_time, salted_hash, utc_iso_text
-from ledgerflow.functions.money import rounded_total
 
 
 def test_issue_date_is_strict(spark):
@@ -59,8 +59,15 @@ def test_utc_text_ignores_session_zone(spark):
     assert got == ["2024-02-07T17:06:32+00:00", None]
 
 
-def test_rounded_total_is_exact(spark):
-    df = spark.createDataFrame([(0.1,), (0.2,), (None,), (1e9 + 0.005,)], "total double")
-    assert str(df.agg(rounded_total(F.col("total"))).first()[0]) == "1000000000.31"
-    empty = spark.createDataFrame([], "total double")
-    assert str(empty.agg(rounded_total(F.col("total"))).first()[0]) == "0.00"
+def test_control_total_uses_exact_binary_values(spark):
+    from ledgerflow.operators.totals import exact_cent_total
+
+    # 0.015 is stored as 0.01499999999999999944..., so the exact total rounds down.
+    assert exact_cent_total(spark.createDataFrame([(0.015,)], "total double")) == (1, Decimal("0.01"))
+    # 1000000000.005 is stored slightly below the tie as well; 0.1 + 0.2 move it off the tie.
+    rows = spark.createDataFrame([(0.1,), (0.2,), (None,), (1e9 + 0.005,)], "total double")
+    assert exact_cent_total(rows) == (4, Decimal("1000000000.30"))
+    assert exact_cent_total(spark.createDataFrame([], "total double")) == (0, Decimal("0.00"))
+    many = spark.createDataFrame([(19.99,)] * 1000 + [(0.125,)], "total double")
+    # The decimal forms add up to exactly 19990.125; the binary values to just below it.
+    assert exact_cent_total(many) == (1001, Decimal("19990.12"))
