@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
 from ledgerflow.operators import bronze, checks, contract, dimensions, facts, profile, reports, silver
@@ -9,6 +11,9 @@ from ledgerflow.plans import jobs
 
 from tests.conftest import as_bag, duck_connection
 
+STRICT_DATE = contract.STRICT_ISSUE_DATE_SQL.format(c="r.fecha_emision")
+CONTRACT_LIST_SQL = contract.CONTRACT_LIST_SQL
+
 CASES = {
     "check_contract": (jobs.check_contract, contract.CHECK_CONTRACT_SQL),
     "issue_date_validation": (jobs.issue_date_validation, contract.ISSUE_DATE_VALIDATION_SQL),
@@ -53,16 +58,47 @@ CASES = {
     **{name: (getattr(jobs, name), sql) for name, sql in checks.CHECKS_SQL.items()},
 }
 
-# The three samples: a tiny and a small export, and a copy with nulls, repeats and bad rows.
-FOLDERS = ("sf0.001", "sf0.01", "odd")
+# The samples: a tiny and a small export, a copy with nulls, repeats and bad rows, and that
+# copy with its dates and headers repaired so that its odd rows reach every model.
+FOLDERS = ("sf0.001", "sf0.01", "odd", "odd-accepted")
+
+
+@pytest.fixture(scope="session")
+def odd_accepted(data_root) -> str:
+    """The odd sample with every issue date and header made valid (made up for the test).
+
+    In the odd sample every workbook holds a bad date, so nothing loads; here bad
+    dates become 15-MM-YYYY of the workbook's requested month and every header the
+    contract, while null ids, null directions, repeated lines, odd names and the
+    repeated lookup row stay as they are.
+    """
+    folder = tempfile.mkdtemp(prefix="odd-accepted-")
+    con = duck_connection(f"{data_root}/odd")
+    con.execute(f"""COPY (
+        SELECT r.* REPLACE (CASE WHEN {STRICT_DATE} IS NULL THEN strftime(w.period_from, '15-%m-%Y')
+                                 ELSE r.fecha_emision END AS fecha_emision)
+        FROM einvoice_rows r JOIN invoice_workbooks w USING (workbook_id)
+    ) TO '{folder}/einvoice_rows.parquet' (FORMAT parquet)""")
+    con.execute(f"""COPY (SELECT * REPLACE ({CONTRACT_LIST_SQL} AS header) FROM invoice_workbooks)
+                    TO '{folder}/invoice_workbooks.parquet' (FORMAT parquet)""")
+    for name in ("categoria_documento", "categoria_etiqueta", "forma_pago"):
+        con.execute(f"COPY (SELECT * FROM {name}) TO '{folder}/{name}.parquet' (FORMAT parquet)")
+    return folder
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_reference_sql(spark, data_root, odd_accepted, folder, name):
     job, sql = CASES[name]
-    tables = f"{data_root}/{folder}"
+    tables = odd_accepted if folder == "odd-accepted" else f"{data_root}/{folder}"
     result = job(spark, tables)
     expected = duck_connection(tables).execute(sql)
     assert result.columns == [c[0] for c in expected.description]
     assert as_bag(result.collect()) == as_bag(expected.fetchall())
+
+
+def test_repaired_odd_sample_loads(spark, odd_accepted):
+    bronze = jobs.bronze_history(spark, odd_accepted)
+    assert bronze.count() > 10_000
+    assert bronze.filter("cufe_cude IS NULL").count() > 0
+    assert bronze.filter("grupo IS NULL").count() > 0
