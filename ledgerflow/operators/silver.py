@@ -23,18 +23,19 @@ CLASSIFIED_COLUMNS: tuple[str, ...] = SILVER_COLUMNS + (
 )
 
 
-def type_documents(bronze: DataFrame) -> DataFrame:
+def type_documents(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse the issue date and reception time and turn the kept amounts into decimals.
 
     Text is neither trimmed nor folded.  A reception time in any other layout
     becomes null; the issue date was already validated when the line loaded.
+    Columns named in ``keep`` are carried through unchanged.
     """
     typed = {
         "fecha_emision": parse_issue_date(F.col("fecha_emision")),
         "fecha_recepcion": parse_reception_time(F.col("fecha_recepcion")),
     }
     typed.update({c: money(F.col(c)) for c in preset.SILVER_AMOUNTS})
-    return bronze.select(*[typed.get(c, F.col(c)).alias(c) for c in SILVER_COLUMNS])
+    return bronze.select(*[typed.get(c, F.col(c)).alias(c) for c in SILVER_COLUMNS], *keep)
 
 
 def keep_latest(bronze: DataFrame, key: str = "cufe_cude", load_time: str = preset.LOAD_TIME) -> DataFrame:
@@ -94,10 +95,10 @@ def resolve_counterparty(df: DataFrame) -> DataFrame:
     })
 
 
-def silver_classified(silver: DataFrame, categories: DataFrame) -> DataFrame:
-    """Silver documents with category, sign, net amounts and counterparty."""
+def silver_classified(silver: DataFrame, categories: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver documents with category, sign, net amounts and counterparty (``keep`` columns carried)."""
     classified = resolve_counterparty(add_net_amounts(classify_documents(silver, categories)))
-    return classified.select(*CLASSIFIED_COLUMNS)
+    return classified.select(*CLASSIFIED_COLUMNS, *keep)
 
 
 def check_lookup_key(categories: DataFrame) -> DataFrame:

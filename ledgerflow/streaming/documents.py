@@ -1,4 +1,4 @@
-"""Latest document versions and the monthly balance, maintained as loads stream in.
+"""Latest document versions, maintained as loads stream in.
 
 The stream carries bronze lines (one load after another, in any order and
 any grouping).  A stateful aggregation keeps, per document id, the version
@@ -7,9 +7,6 @@ arrives after a later one never replaces it.  Every micro-batch emits only
 the documents it changed; they are written as one partition per batch id,
 overwritten when a batch is replayed after a failure, so a restart neither
 loses nor doubles a load.  Readers take the newest emitted version per id.
-The monthly balance is rebuilt from the maintained documents after each
-batch, which keeps months right when a correction moves a document between
-months or arrives late.
 """
 
 from __future__ import annotations
@@ -22,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow import preset
-from ledgerflow.operators import dimensions, facts, silver
+from ledgerflow.operators import silver
 from ledgerflow.operators.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
 from ledgerflow.session import path_exists
 
@@ -82,29 +79,3 @@ def start_latest_documents(
 def typed_latest_documents(spark: SparkSession, output: str) -> DataFrame:
     """The maintained documents typed like the batch silver documents."""
     return silver.type_documents(read_latest_documents(spark, output))
-
-
-def monthly_balance_from(documents: DataFrame, categories: DataFrame) -> DataFrame:
-    """The monthly balance of a set of typed latest documents."""
-    classified = silver.silver_classified(documents, categories)
-    return facts.report_monthly_balance(
-        facts.fact_documents(classified), facts.fact_payroll_monthly(classified), dimensions.dim_date(classified)
-    )
-
-
-def start_monthly_balance(
-    bronze_stream: DataFrame, categories: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Maintain the latest documents and, after each batch, the monthly balance under ``output``/balance."""
-    def rebuild_balance(spark: SparkSession, batch_id: int) -> None:
-        balance = monthly_balance_from(typed_latest_documents(spark, output), categories)
-        balance.write.mode("overwrite").parquet(f"{output}/balance")
-
-    return start_latest_documents(bronze_stream, output, checkpoint, rebuild_balance, trigger)
-
-
-def read_monthly_balance(spark: SparkSession, output: str, categories: DataFrame) -> DataFrame:
-    """The maintained monthly balance; before the first batch, the balance of no documents."""
-    if not path_exists(spark, f"{output}/balance"):
-        return monthly_balance_from(typed_latest_documents(spark, output), categories)
-    return spark.read.parquet(f"{output}/balance")
