@@ -60,6 +60,35 @@ def top_customers_by_sales(report: DataFrame, top: int = 20) -> DataFrame:
     return best.select(F.row_number().over(ranking).cast("long").alias("rank"), "nit", "tercero", "ventas")
 
 
+def monthly_category_summary(report: DataFrame) -> DataFrame:
+    """Documents and signed base, VAT and total per month and category label, as dashboards chart them."""
+    return _by_issue_month(report, "categoria", "categoria_nombre", "tipo_flujo").agg(
+        F.count(F.lit(1)).alias("documentos"),
+        money_sum(F.col("base_neta")).alias("base_neta"),
+        money_sum(F.col("iva_neto")).alias("iva_neto"),
+        money_sum(F.col("total_neto")).alias("total_neto"),
+    )
+
+
+def counterparty_monthly_activity(facts: DataFrame) -> DataFrame:
+    """Per counterparty and month: documents and signed base of sales, purchases and contractor payments.
+
+    Aggregated map-side by (month, party), so the largest supplier reaches the
+    shuffle as one partial row per task and month.
+    """
+    category = F.col("categoria")
+
+    def by_category(name: str):
+        return money_sum(F.when(category == name, F.col("base_neta")))
+
+    return _by_issue_month(facts, F.col("nit_tercero").alias("nit")).agg(
+        F.count(F.lit(1)).alias("documentos"),
+        by_category(preset.SALES).alias("ventas"),
+        by_category(preset.PURCHASES).alias("compras"),
+        by_category(preset.CONTRACTORS).alias("prestadores"),
+    )
+
+
 def supplier_concentration(facts: DataFrame) -> DataFrame:
     """Purchases per supplier and month, with the supplier's share of that month's purchases."""
     purchases = facts.filter(F.col("categoria") == preset.PURCHASES)
@@ -248,6 +277,17 @@ SELECT a.cufe_cude, a.cargas, a.versiones,
        (SELECT min(total) FROM b WHERE b.cufe_cude = a.cufe_cude AND b._fecha_carga = a.t0) AS total_primero,
        (SELECT max(total) FROM b WHERE b.cufe_cude = a.cufe_cude AND b._fecha_carga = a.t1) AS total_ultimo
 FROM agg a WHERE a.versiones >= 2""",
+        "monthly_category_summary": f"""
+SELECT {month} AS periodo, categoria, categoria_nombre, tipo_flujo, count(*) AS documentos,
+       {money_sum.format(c='base_neta')} AS base_neta, {money_sum.format(c='iva_neto')} AS iva_neto,
+       {money_sum.format(c='total_neto')} AS total_neto
+FROM ({REPORT_DOCUMENTS_SQL}) GROUP BY 1, 2, 3, 4""",
+        "counterparty_monthly_activity": f"""
+SELECT {month} AS periodo, nit_tercero AS nit, count(*) AS documentos,
+       CAST(coalesce(sum(base_neta) FILTER (WHERE categoria = 'venta'), 0) AS DECIMAL(38, 9)) AS ventas,
+       CAST(coalesce(sum(base_neta) FILTER (WHERE categoria = 'compra'), 0) AS DECIMAL(38, 9)) AS compras,
+       CAST(coalesce(sum(base_neta) FILTER (WHERE categoria = 'pago_prestadores'), 0) AS DECIMAL(38, 9)) AS prestadores
+FROM ({FACT_DOCUMENTS_SQL}) GROUP BY 1, 2""",
         "late_arrivals": f"""
 WITH f AS (SELECT cufe_cude, arg_min(struct_pack(p := periodo, w := _period_from), struct_pack(t := _fecha_carga, p := _period_from, m := periodo)) AS first
            FROM ({LOADED_LINES_SQL}) WHERE cufe_cude IS NOT NULL GROUP BY cufe_cude)
@@ -270,3 +310,5 @@ DUPLICATE_FOLIOS_SQL = REPORT_SQL["duplicate_folios"]
 RECEPTION_TIME_QUALITY_SQL = REPORT_SQL["reception_time_quality"]
 DOCUMENT_CORRECTIONS_SQL = REPORT_SQL["document_corrections"]
 LATE_ARRIVALS_SQL = REPORT_SQL["late_arrivals"]
+MONTHLY_CATEGORY_SUMMARY_SQL = REPORT_SQL["monthly_category_summary"]
+COUNTERPARTY_MONTHLY_ACTIVITY_SQL = REPORT_SQL["counterparty_monthly_activity"]

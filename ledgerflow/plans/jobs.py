@@ -256,6 +256,14 @@ def supplier_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.supplier_concentration(_models(spark, tables_dir).facts)
 
 
+def monthly_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_category_summary(_models(spark, tables_dir).report)
+
+
+def counterparty_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.counterparty_monthly_activity(_models(spark, tables_dir).facts)
+
+
 def payment_terms_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.payment_terms_mix(_models(spark, tables_dir).report)
 

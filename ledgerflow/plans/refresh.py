@@ -58,7 +58,10 @@ def _write(df: DataFrame, location: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, target: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/{name}")
+    """A written model, also registered as a session view under its table name."""
+    df = spark.read.parquet(f"{target}/{name}")
+    df.createOrReplaceTempView(name)
+    return df
 
 
 def refresh_all_models(
@@ -118,6 +121,8 @@ def refresh_all_models(
         for row in failing:
             log.warning("data check %s on %s.%s fails on %d rows", row["check"], row["model"], row["column_name"], row["failures"])
         steps.mark("checks")
+    _read(spark, target, "checks")
+    _read(spark, target, "rpt_documentos")
     return _read(spark, target, "rpt_balance_mensual")
 
 

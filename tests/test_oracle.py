@@ -54,6 +54,8 @@ CASES = {
     "reception_time_quality": (jobs.reception_time_quality, reports.RECEPTION_TIME_QUALITY_SQL),
     "document_corrections": (jobs.document_corrections, reports.DOCUMENT_CORRECTIONS_SQL),
     "late_arrivals": (jobs.late_arrivals, reports.LATE_ARRIVALS_SQL),
+    "monthly_category_summary": (jobs.monthly_category_summary, reports.MONTHLY_CATEGORY_SUMMARY_SQL),
+    "counterparty_monthly_activity": (jobs.counterparty_monthly_activity, reports.COUNTERPARTY_MONTHLY_ACTIVITY_SQL),
     **{name: (getattr(jobs, name), sql) for name, sql in profile.PROFILE_SQL.items()},
     **{name: (getattr(jobs, name), sql) for name, sql in checks.CHECKS_SQL.items()},
 }
