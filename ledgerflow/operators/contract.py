@@ -58,6 +58,22 @@ def normalize_columns(workbooks: DataFrame) -> DataFrame:
     )
 
 
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Rename every column to its snake-case form; refuse names that would collide.
+
+    Renaming touches only the schema, so it costs nothing per row.
+    """
+    from ledgerflow.functions import fold_header
+
+    names = [fold_header(c) for c in df.columns]
+    seen: dict[str, str] = {}
+    for original, name in zip(df.columns, names):
+        if name in seen:
+            raise ValueError(f"columns {seen[name]!r} and {original!r} both become {name!r}")
+        seen[name] = original
+    return df.toDF(*names)
+
+
 def issue_date_validation(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Lines whose issue date is null, malformed or not a real day, with their file."""
     bad = rows.filter(parse_issue_date(F.col("fecha_emision")).isNull()).select(

@@ -133,6 +133,20 @@ def conform_schema(df: DataFrame) -> DataFrame:
     return df.select(*[cast(f).alias(f.name) for f in df.schema.fields])
 
 
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Append load batches by column name, keeping duplicates.
+
+    Each batch is conformed first, so an amount read as an integer in one
+    load and as a double in the next lands in one double column; a column
+    missing from a batch is null there.
+    """
+    conformed = [conform_schema(b) for b in batches]
+    out = conformed[0]
+    for batch in conformed[1:]:
+        out = out.unionByName(batch, allowMissingColumns=True)
+    return out
+
+
 def publishable_rows(folder_rows: DataFrame, salt: str = preset.DEFAULT_SALT) -> DataFrame:
     """Folder rows as the published table holds them: pseudonymised, with their month."""
     return conform_schema(add_period(pseudonymize(folder_rows.drop("anio", "mes"), salt))).select(*PUBLISHED_COLUMNS)
