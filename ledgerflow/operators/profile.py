@@ -145,11 +145,14 @@ def profile_zero_totals(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count_if((F.col("total") == 0) & ~event).alias("n"))
 
 
-def _metric(df: DataFrame, section: str, metric_columns: dict[str, str], key: str | None = None) -> DataFrame:
+def _metric(
+    df: DataFrame, section: str, metric_columns: dict[str, str], key: str | None = None, order=None
+) -> DataFrame:
     key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
+    order_col = (order if order is not None else F.lit(0)).cast("double")
     parts = [
         df.select(F.lit(section).alias("seccion"), F.lit(name).alias("metrica"), key_col.alias("clave"),
-                  F.col(column).cast("string").alias("valor"))
+                  F.col(column).cast("string").alias("valor"), order_col.alias("_orden"))
         for name, column in metric_columns.items()
     ]
     out = parts[0]
@@ -159,76 +162,32 @@ def _metric(df: DataFrame, section: str, metric_columns: dict[str, str], key: st
 
 
 def quality_report(rows: DataFrame) -> DataFrame:
-    """The whole profile as one long metrics table: section, metric, key, value (as text)."""
+    """The whole profile as one long metrics table: section, metric, key, value (as text).
+
+    Sections keep the profile's order; within a section, groups come by
+    descending count, months ascending and outliers by rank.  The report is
+    small (bounded by the number of types, columns and months), so the final
+    ordering is cheap.
+    """
     lines = export_lines(rows)
     fence = iqr_fence(lines)
+    by_count = -F.col("n")
     sections = [
         _metric(profile_shape(lines), "forma", {"filas": "filas", "columnas": "columnas"}),
         _metric(profile_duplicates(lines), "unicidad", {"dup_cufe": "dup_cufe", "dup_prefijo_folio": "dup_prefijo_folio"}),
-        _metric(profile_nulls(lines), "nulos", {"nulos": "nulos", "share": "share"}, "column_name"),
-        _metric(profile_by_type(lines), "tipos", {"filas": "filas", "total": "total"}, "tipo_de_documento"),
-        _metric(profile_value_counts(lines), "grupos", {"n": "n"}, "grupo"),
-        _metric(profile_null_breakdown(lines), "prefijo_nulo", {"n": "n"}, "tipo_de_documento"),
+        _metric(profile_nulls(lines), "nulos", {"nulos": "nulos", "share": "share"}, "column_name", -F.col("nulos")),
+        _metric(profile_by_type(lines), "tipos", {"filas": "filas", "total": "total"}, "tipo_de_documento", -F.col("filas")),
+        _metric(profile_value_counts(lines), "grupos", {"n": "n"}, "grupo", by_count),
+        _metric(profile_null_breakdown(lines), "prefijo_nulo", {"n": "n"}, "tipo_de_documento", by_count),
         _metric(profile_date_range(lines), "fechas", {"min_fecha": "min_fecha", "max_fecha": "max_fecha",
                                                        "no_interpretables": "no_interpretables"}),
-        _metric(profile_by_month(lines), "meses", {"n": "n"}, "periodo"),
+        _metric(profile_by_month(lines), "meses", {"n": "n"}, "periodo", F.unix_date("periodo")),
         _metric(fence, "atipicos", {"q1": "q1", "q3": "q3", "umbral": "umbral"}),
         _metric(profile_outliers(lines, fence).agg(F.count(F.lit(1)).alias("n")), "atipicos", {"por_encima": "n"}),
-        _metric(top_outliers(lines, fence), "atipicos_mayores", {"total": "total"}, "rank"),
+        _metric(top_outliers(lines, fence), "atipicos_mayores", {"total": "total"}, "rank", F.col("rank")),
         _metric(profile_zero_totals(lines), "totales_cero", {"n": "n"}),
     ]
-    out = sections[0]
-    for s in sections[1:]:
-        out = out.unionByName(s)
-    return out
-
-
-# Reference SQL (DuckDB) -----------------------------------------------------------------
-
-def _profile_sql() -> dict[str, str]:
-    from ledgerflow.operators.contract import STRICT_ISSUE_DATE_SQL
-
-    day = STRICT_ISSUE_DATE_SQL.format(c="fecha_emision")
-    nulls = " UNION ALL ".join(
-        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulos, count(*) AS n FROM einvoice_rows"
-        for c in preset.EXPORT_COLUMNS
-    )
-    fence = f"""
-SELECT q[1] AS q1, q[2] AS q3, q[2] + {preset.OUTLIER_IQR_MULTIPLIER} * (q[2] - q[1]) AS umbral FROM (
-    SELECT quantile_cont(CAST(total AS DOUBLE), [0.25, 0.75]) AS q FROM einvoice_rows
-    WHERE tipo_de_documento = 'Factura electrónica' AND total IS NOT NULL)"""
-    outliers = f"""
-SELECT cufe_cude, tipo_de_documento, grupo, fecha_emision, nombre_emisor, nombre_receptor, total
-FROM einvoice_rows, ({fence}) f WHERE total > f.umbral"""
-    return {
-        "profile_shape": f"SELECT count(*) AS filas, {len(preset.EXPORT_COLUMNS)}::BIGINT AS columnas FROM einvoice_rows",
-        "profile_duplicates": """
-SELECT count(*) - count(DISTINCT struct_pack(c := cufe_cude)) AS dup_cufe,
-       count(*) - count(DISTINCT struct_pack(p := prefijo, f := folio)) AS dup_prefijo_folio FROM einvoice_rows""",
-        "profile_nulls": f"SELECT column_name, nulos, nulos / n AS share FROM ({nulls}) WHERE nulos > 0",
-        "profile_by_type": """
-SELECT tipo_de_documento, count(total) AS filas, coalesce(sum(total), 0) AS total FROM einvoice_rows
-WHERE tipo_de_documento IS NOT NULL GROUP BY 1""",
-        "profile_value_counts": "SELECT grupo, count(*) AS n FROM einvoice_rows WHERE grupo IS NOT NULL GROUP BY 1",
-        "profile_null_breakdown": """
-SELECT tipo_de_documento, count(*) AS n FROM einvoice_rows
-WHERE prefijo IS NULL AND tipo_de_documento IS NOT NULL GROUP BY 1""",
-        "profile_date_range": f"""
-SELECT min({day}) AS min_fecha, max({day}) AS max_fecha, count(*) FILTER (WHERE {day} IS NULL) AS no_interpretables
-FROM einvoice_rows""",
-        "profile_by_month": f"""
-SELECT CAST(date_trunc('month', {day}) AS DATE) AS periodo, count(*) AS n FROM einvoice_rows
-WHERE {day} IS NOT NULL GROUP BY 1""",
-        "iqr_fence": fence,
-        "profile_outliers": outliers,
-        "top_outliers": f"""
-SELECT row_number() OVER (ORDER BY total DESC, cufe_cude ASC NULLS FIRST, tipo_de_documento ASC NULLS FIRST,
-       grupo ASC NULLS FIRST, fecha_emision ASC NULLS FIRST, nombre_emisor ASC NULLS FIRST, nombre_receptor ASC NULLS FIRST) AS rank, *
-FROM ({outliers}) ORDER BY rank LIMIT {preset.OUTLIERS_SHOWN}""",
-        "profile_zero_totals": """
-SELECT count(*) AS n FROM einvoice_rows
-WHERE total = 0 AND tipo_de_documento IS DISTINCT FROM 'Application response'""",
-    }
-
-
-PROFILE_SQL = _profile_sql()
+    out = sections[0].withColumn("_seccion", F.lit(0))
+    for i, section in enumerate(sections[1:], start=1):
+        out = out.unionByName(section.withColumn("_seccion", F.lit(i)))
+    return out.orderBy("_seccion", "_orden", "clave", "metrica").drop("_seccion", "_orden")

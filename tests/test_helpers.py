@@ -36,3 +36,18 @@ def test_seed_codes_stay_text(spark):
         f.write("codigo,forma_pago\n01,Contado\n2,Crédito\n")
     got = load_seed_csv(spark, path, preset.PAYMENT_TERMS_SCHEMA).collect()
     assert [(r["codigo"], r["forma_pago"]) for r in got] == [("01", "Contado"), ("2", "Crédito")]
+
+
+def test_quality_report_sections_in_order(spark, data_root):
+    from ledgerflow.operators.profile import quality_report
+    from ledgerflow.sources.tables import read_table
+
+    rows = quality_report(read_table(spark, f"{data_root}/sf0.001", "einvoice_rows")).collect()
+    sections = [r["seccion"] for r in rows]
+    firsts = list(dict.fromkeys(sections))
+    assert firsts[:3] == ["forma", "unicidad", "nulos"] and firsts[-1] == "totales_cero"
+    types = [int(r["valor"]) for r in rows if r["seccion"] == "tipos" and r["metrica"] == "filas"]
+    assert types == sorted(types, reverse=True)
+    months = [r["clave"] for r in rows if r["seccion"] == "meses"]
+    assert months == sorted(months)
+    assert {r["valor"] for r in rows if r["metrica"] == "columnas"} == {"32"}
