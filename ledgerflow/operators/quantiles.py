@@ -51,10 +51,10 @@ def _order_statistics(values: DataFrame, ranks: list[int], lo: float | None, hi:
 def exact_quantiles(df: DataFrame, column: str, probabilities: list[float], accuracy: int = DEFAULT_ACCURACY) -> list[float | None]:
     """Quantiles with linear interpolation between order statistics at position (n - 1) * p.
 
-    Nulls are ignored; every result is None when there is no value.  For
+    Nulls and NaN are ignored; every result is None when there is no value.  For
     totals 1, 2, 3, 10 the quartiles are 1.75 and 4.75.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
     n = values.count()
     if n == 0:
         return [None] * len(probabilities)

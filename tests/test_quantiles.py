@@ -38,3 +38,8 @@ def test_bracketed_path_is_exact(spark, seed):
     probabilities = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
     got = exact_quantiles(df, "total", probabilities, accuracy=100)
     assert got == pytest.approx([brute(values, p) for p in probabilities], rel=0, abs=1e-9)
+
+
+def test_nan_and_null_are_ignored(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (float("nan"),), (None,), (3.0,), (10.0,)], "total double")
+    assert exact_quantiles(df, "total", [0.25, 0.75]) == [1.75, 4.75]
