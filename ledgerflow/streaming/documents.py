@@ -34,15 +34,56 @@ def latest_versions(bronze_stream: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"_latest.{c}").alias(c) for c in BRONZE_COLUMNS])
 
 
+def _snapshot_versions(spark: SparkSession, output: str) -> list[int]:
+    folder = f"{output}/snapshots"
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and path_exists(spark, f"{folder}/{n}/_SUCCESS"))
+
+
 def read_latest_documents(spark: SparkSession, output: str) -> DataFrame:
-    """The maintained documents, untyped: the newest emitted version of every id."""
-    if not path_exists(spark, f"{output}/changes"):
+    """The maintained documents, untyped: the newest version of every id.
+
+    Reads the latest compacted snapshot, if any, and only the change
+    partitions written after it (the batch-id filter prunes the older ones).
+    """
+    versions = _snapshot_versions(spark, output)
+    parts = []
+    if versions:
+        snapshot = spark.read.schema(BRONZE_SCHEMA).parquet(f"{output}/snapshots/v={versions[-1]:012d}")
+        parts.append(snapshot.withColumn(BATCH, F.lit(versions[-1]).cast("long")))
+    if path_exists(spark, f"{output}/changes"):
+        changes = spark.read.schema(CHANGES_SCHEMA).parquet(f"{output}/changes")
+        if versions:
+            changes = changes.filter(F.col(BATCH) > versions[-1])
+        parts.append(changes)
+    if not parts:
         return spark.createDataFrame([], BRONZE_SCHEMA)
-    changes = spark.read.schema(CHANGES_SCHEMA).parquet(f"{output}/changes")
-    newest = changes.groupBy("cufe_cude").agg(F.max(F.struct(BATCH, *BRONZE_COLUMNS)).alias("_v"))
+    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    newest = combined.groupBy("cufe_cude").agg(F.max(F.struct(BATCH, *BRONZE_COLUMNS)).alias("_v"))
     return newest.select(*[F.col(f"_v.{c}").alias(c) for c in BRONZE_COLUMNS])
 
 
+def compact_latest_documents(spark: SparkSession, output: str) -> int | None:
+    """Write the current documents as a snapshot, versioned by the last batch it covers.
+
+    Later reads start from the snapshot and the changes after it.  Nothing is
+    deleted: older change partitions are simply no longer read.
+    """
+    if not path_exists(spark, f"{output}/changes"):
+        return None
+    last = spark.read.schema(CHANGES_SCHEMA).parquet(f"{output}/changes").agg(F.max(BATCH)).first()[0]
+    if last is None or (_snapshot_versions(spark, output) or [-1])[-1] >= last:
+        return None
+    current = read_latest_documents(spark, output)
+    current.write.mode("overwrite").parquet(f"{output}/snapshots/v={last:012d}")
+    return last
+
+
 def start_latest_documents(
     bronze_stream: DataFrame,
     output: str,
