@@ -26,6 +26,7 @@ from ledgerflow.operators.bronze import add_period, pseudonymize
 from ledgerflow.operators.contract import accepted_workbooks
 from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.totals import exact_cent_total
+from ledgerflow.session import path_exists
 
 FOLDER_COLUMNS: tuple[str, ...] = preset.EXPORT_COLUMNS + (preset.SOURCE_FILE, preset.LOAD_TIME)
 FOLDER_SCHEMA = T.StructType(
@@ -112,13 +113,17 @@ def ingest_exports(rows: DataFrame, workbooks: DataFrame, folder: str) -> DataFr
     return read_month_partitions(rows.sparkSession, folder)
 
 
-def _folder_files(spark: SparkSession, folder: str) -> list[str]:
-    try:
-        return read_month_partitions(spark, folder).inputFiles()
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return []
-        raise
+def holds_data_files(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds at least one Parquet file; stops listing at the first one."""
+    if not path_exists(spark, folder):
+        return False
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
 
 
 def conform_schema(df: DataFrame) -> DataFrame:
@@ -191,7 +196,7 @@ def publish_bronze(
     table's row count equals the folder's and their rounded totals are within
     0.01.  Returns the published table.
     """
-    if not _folder_files(spark, folder):
+    if not holds_data_files(spark, folder):
         raise EmptyFolderError(f"no Parquet files under {folder}; run the ingestion first")
     folder_rows = read_month_partitions(spark, folder)
     rows = publishable_rows(folder_rows, salt)
