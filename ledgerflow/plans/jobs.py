@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow import preset
 from ledgerflow.operators import bronze as bronze_ops
 from ledgerflow.operators import checks, contract, dimensions, facts, profile, reports, silver, storage
 from ledgerflow.plans.models import InvoiceModels
