@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow import __version__, preset
 from ledgerflow.operators import checks, dimensions, facts, silver, storage
 from ledgerflow.operators.bronze import bronze_history
-from ledgerflow.session import path_exists, storage_root
+from ledgerflow.session import storage_root
 from ledgerflow.sources.tables import ExportTables, read_export_tables
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,11 @@ REPORT_TABLES: tuple[str, ...] = ("rpt_documentos", "rpt_balance_mensual")
 
 
 class StepLog:
-    """Completion markers of the refresh steps, kept beside their outputs."""
+    """Completion markers of the refresh steps: small text files beside their outputs.
+
+    Markers are written and read through the Hadoop file system of the
+    target folder, so checking a step costs no Spark job.
+    """
 
     def __init__(self, spark: SparkSession, target: str, fingerprint: str):
         self.spark = spark
@@ -40,16 +44,29 @@ class StepLog:
     def _marker(self, step: str) -> str:
         return f"{self.target}/_steps/{step}"
 
+    def _file_system(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def done(self, step: str) -> bool:
-        if not path_exists(self.spark, self._marker(step)):
+        path, fs = self._file_system(self._marker(step))
+        if not fs.exists(path):
             return False
-        recorded = self.spark.read.json(self._marker(step)).collect()
-        return bool(recorded) and recorded[0]["fingerprint"] == self.fingerprint
+        stream = fs.open(path)
+        try:
+            recorded = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return recorded == self.fingerprint
 
     def mark(self, step: str) -> None:
-        self.spark.createDataFrame([(step, self.fingerprint)], "step string, fingerprint string").coalesce(1).write.mode(
-            "overwrite"
-        ).json(self._marker(step))
+        path, fs = self._file_system(self._marker(step))
+        stream = fs.create(path, True)
+        try:
+            stream.write(bytearray(self.fingerprint.encode("utf-8")))
+        finally:
+            stream.close()
 
 
 def _write(df: DataFrame, location: str) -> DataFrame:
