@@ -14,6 +14,7 @@ month and reconciled against the folder afterwards.
 
 from __future__ import annotations
 
+import logging
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,13 @@ from pyspark.sql import types as T
 from ledgerflow import preset
 from ledgerflow.functions import parse_issue_date, utc_iso_text
 from ledgerflow.operators.bronze import add_period, pseudonymize
-from ledgerflow.operators.contract import accepted_workbooks
+from ledgerflow.operators.contract import accepted_workbooks, check_contract, workbook_load_audit
 from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.totals import exact_cent_total
 from ledgerflow.session import path_exists
 
+log = logging.getLogger(__name__)
+
 FOLDER_COLUMNS: tuple[str, ...] = preset.EXPORT_COLUMNS + (preset.SOURCE_FILE, preset.LOAD_TIME)
 FOLDER_SCHEMA = T.StructType(
     preset.EXPORT_SCHEMA.fields
@@ -107,8 +110,34 @@ def read_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FOLDER_SCHEMA).parquet(folder)
 
 
+def rejected_workbooks(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Workbooks that will not load, with the contract columns they lack, the ones they add and their bad dates."""
+    audit = workbook_load_audit(rows, workbooks).filter(~F.col("aceptado"))
+    verdict = check_contract(workbooks).select("workbook_id", "missing", "extra")
+    return audit.join(verdict, "workbook_id").select("workbook_id", "file_name", "missing", "extra", "fechas_invalidas")
+
+
+def report_rejections(rows: DataFrame, workbooks: DataFrame, shown: int = 20) -> int:
+    """Log why workbooks are rejected (the first ``shown`` of them) and return how many are."""
+    rejected = rejected_workbooks(rows, workbooks)
+    total = rejected.count()
+    for r in rejected.orderBy("workbook_id").limit(shown).collect():
+        log.warning(
+            "workbook %s (%s) not loaded: missing %s, extra %s, %d unparseable issue dates",
+            r["workbook_id"], r["file_name"], r["missing"], r["extra"], r["fechas_invalidas"],
+        )
+    if total > shown:
+        log.warning("%d more workbooks not loaded", total - shown)
+    return total
+
+
 def ingest_exports(rows: DataFrame, workbooks: DataFrame, folder: str) -> DataFrame:
-    """Load the accepted workbooks into the landing folder and return the folder as written."""
+    """Load the accepted workbooks into the landing folder and return the folder as written.
+
+    Rejected workbooks write nothing; the reasons (missing and extra header
+    columns, unparseable issue dates) are logged before anything is written.
+    """
+    report_rejections(rows, workbooks)
     write_month_partitions(replaced_months(rows, workbooks), folder)
     return read_month_partitions(rows.sparkSession, folder)
 

@@ -95,3 +95,14 @@ def test_reconcile_tolerance(spark):
     assert storage.reconcile(base, near).first()["passed"]
     assert not storage.reconcile(base, far).first()["passed"]
     assert not storage.reconcile(base, base.limit(1)).first()["passed"]
+
+
+def test_rejections_name_their_reasons(spark, data_root, caplog):
+    odd = read_export_tables(spark, f"{data_root}/odd")
+    rejected = {r["workbook_id"]: r for r in storage.rejected_workbooks(odd.rows, odd.workbooks).collect()}
+    assert len(rejected) == odd.workbooks.count()
+    assert any(r["missing"] or r["extra"] for r in rejected.values())
+    assert all(r["fechas_invalidas"] > 0 or r["missing"] or r["extra"] for r in rejected.values())
+    with caplog.at_level("WARNING", logger="ledgerflow.operators.storage"):
+        assert storage.report_rejections(odd.rows, odd.workbooks, shown=3) == len(rejected)
+    assert "not loaded" in caplog.text and "more workbooks not loaded" in caplog.text
