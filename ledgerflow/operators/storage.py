@@ -194,16 +194,18 @@ def create_table_if_absent(spark: SparkSession, table: str, location: str, schem
     )
 
 
-def replace_table_months(df: DataFrame, table: str) -> None:
-    """Overwrite exactly the months present in ``df``; the table's other months stay as they are."""
-    target_columns = df.sparkSession.table(table).columns
-    ordered = df.select(*target_columns).hint("rebalance", "periodo").sortWithinPartitions("periodo", *CLUSTER_COLUMNS)
-    previous = df.sparkSession.conf.get("spark.sql.sources.partitionOverwriteMode")
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        ordered.write.insertInto(table, overwrite=True)
-    finally:
-        df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def replace_table_months(df: DataFrame, table: str, location: str) -> None:
+    """Overwrite exactly the months present in ``df``; the table's other months stay as they are.
+
+    The months are written into the table's location with dynamic partition
+    overwrite set on this write alone (the session's setting is untouched),
+    matching columns by name; the table then registers any new month and is
+    refreshed.
+    """
+    ordered = df.hint("rebalance", "periodo").sortWithinPartitions("periodo", *CLUSTER_COLUMNS)
+    _dynamic_overwrite(ordered.write).partitionBy("periodo").parquet(location)
+    df.sparkSession.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    df.sparkSession.catalog.refreshTable(table)
 
 
 def reconcile(folder_rows: DataFrame, table_rows: DataFrame) -> DataFrame:
@@ -230,7 +232,7 @@ def publish_bronze(
     folder_rows = read_month_partitions(spark, folder)
     rows = publishable_rows(folder_rows, salt)
     create_table_if_absent(spark, table, location, rows.schema)
-    replace_table_months(rows, table)
+    replace_table_months(rows, table, location)
     published = spark.table(table)
     check = reconcile(folder_rows, published).first()
     if not check["passed"]:

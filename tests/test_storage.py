@@ -106,3 +106,22 @@ def test_rejections_name_their_reasons(spark, data_root, caplog):
     with caplog.at_level("WARNING", logger="ledgerflow.operators.storage"):
         assert storage.report_rejections(odd.rows, odd.workbooks, shown=3) == len(rejected)
     assert "not loaded" in caplog.text and "more workbooks not loaded" in caplog.text
+
+
+def test_publish_replaces_only_incoming_months(spark, tables):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    storage.ingest_exports(tables.rows, tables.workbooks, folder)
+    location = tempfile.mkdtemp(prefix="bronze-")
+    before = storage.publish_bronze(spark, folder, "bronze_test_months", location)
+    counts = {r["periodo"]: r["count"] for r in before.groupBy("periodo").count().collect()}
+    month = sorted(counts)[0]
+    one_month = tempfile.mkdtemp(prefix="landing-one-")
+    raw = storage.read_month_partitions(spark, folder)
+    single = raw.filter((F.col("anio") == f"{month.year:04d}") & (F.col("mes") == f"{month.month:02d}")).limit(1)
+    storage.write_month_partitions(single, one_month)
+    # The whole table no longer equals the one-month folder, so reconciliation must fail after the load.
+    with pytest.raises(storage.ReconciliationError):
+        storage.publish_bronze(spark, one_month, "bronze_test_months", location)
+    after = {r["periodo"]: r["count"] for r in spark.table("bronze_test_months").groupBy("periodo").count().collect()}
+    assert after[month] == 1
+    assert {m: c for m, c in after.items() if m != month} == {m: c for m, c in counts.items() if m != month}
