@@ -20,7 +20,7 @@ from ledgerflow import __version__, preset
 from ledgerflow.operators import checks, dimensions, facts, silver, storage
 from ledgerflow.operators.bronze import bronze_history
 from ledgerflow.session import storage_root
-from ledgerflow.sources.tables import ExportTables, read_export_tables
+from ledgerflow.sources.tables import TABLE_SCHEMAS, ExportTables, read_export_tables
 
 log = logging.getLogger(__name__)
 
@@ -143,13 +143,37 @@ def refresh_all_models(
     return _read(spark, target, "rpt_balance_mensual")
 
 
+def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    """A digest of the input files' names, sizes and modification times, and of the code version.
+
+    Only file metadata is listed; a table rewritten in place changes the
+    digest, so a later refresh reruns every step instead of reusing them.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in TABLE_SCHEMAS:
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append(f"{name}:absent")
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    digest = hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
+    return f"{__version__}|{digest}"
+
+
 def refresh_all_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh every model of the export in ``tables_dir`` and return the monthly balance.
 
     The target folder is derived from the input folder, so calling the job
-    again in the same session resumes or reuses that run.
+    again in the same session resumes or reuses that run; steps are reused
+    only while the input files are unchanged.
     """
     key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
     target = f"{storage_root(spark)}/ledgerflow/refresh-{key}"
-    fingerprint = f"{tables_dir}|{__version__}"
+    fingerprint = input_fingerprint(spark, tables_dir)
     return refresh_all_models(spark, read_export_tables(spark, tables_dir), target, fingerprint)

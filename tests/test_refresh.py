@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -48,3 +49,20 @@ def test_new_fingerprint_reruns_every_step(spark, data_root):
     assert first == second
     assert refresh.StepLog(spark, target, "b").done("checks")
     assert not refresh.StepLog(spark, target, "a").done("checks")
+
+
+def test_fingerprint_follows_the_input_files(spark, data_root):
+    import shutil
+
+    copy = tempfile.mkdtemp(prefix="tables-")
+    for name in ("einvoice_rows", "invoice_workbooks", "categoria_documento", "categoria_etiqueta", "forma_pago"):
+        source = f"{data_root}/sf0.001/{name}.parquet"
+        if os.path.isdir(source):
+            shutil.copytree(source, f"{copy}/{name}.parquet")
+        else:
+            shutil.copy(source, copy)
+    first = refresh.input_fingerprint(spark, copy)
+    assert refresh.input_fingerprint(spark, copy) == first
+    # Rewrite one lookup in place (made-up change): the fingerprint must change.
+    spark.read.parquet(f"{copy}/forma_pago.parquet").limit(1).toPandas().to_parquet(f"{copy}/forma_pago.parquet")
+    assert refresh.input_fingerprint(spark, copy) != first
