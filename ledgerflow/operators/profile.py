@@ -126,8 +126,7 @@ def iqr_fence_approx(lines: DataFrame, multiplier: float = preset.OUTLIER_IQR_MU
 def profile_outliers(lines: DataFrame, fence: DataFrame | None = None) -> DataFrame:
     """Lines of any type whose total lies strictly above the invoice fence; nothing is removed."""
     fence = fence if fence is not None else iqr_fence(lines)
-    limit = F.broadcast(fence.select("umbral"))
-    return lines.crossJoin(limit).filter(F.col("total") > F.col("umbral")).select(*OUTLIER_COLUMNS)
+    return lines.filter(F.col("total") > fence.select("umbral").scalar()).select(*OUTLIER_COLUMNS)
 
 
 def top_outliers(lines: DataFrame, fence: DataFrame | None = None, shown: int = preset.OUTLIERS_SHOWN) -> DataFrame:
