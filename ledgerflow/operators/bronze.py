@@ -96,7 +96,7 @@ def control_totals(df: DataFrame) -> DataFrame:
     return control_totals_frame(df.sparkSession, df)
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------------
+# The same results as DuckDB SQL -----------------------------------------------------------
 
 def _hashed_sql(column: str) -> str:
     types = ", ".join(f"'{t}'" for t in preset.PERSON_DOCUMENT_TYPES)

@@ -166,7 +166,7 @@ def run_checks(models: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------------
+# The same results as DuckDB SQL -----------------------------------------------------------
 
 def _model_sql() -> dict[str, str]:
     from ledgerflow.operators.dimensions import DIM_CATEGORY_SQL, DIM_COUNTERPARTY_SQL, DIM_DATE_SQL

@@ -123,7 +123,7 @@ def accepted_workbooks(
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their own names) --------------
+# The same results as DuckDB SQL, over the tables registered as views under their own names
 
 CONTRACT_LIST_SQL = "[" + ", ".join("'" + h + "'" for h in preset.EXPORT_HEADERS) + "]"
 

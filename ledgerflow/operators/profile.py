@@ -192,7 +192,7 @@ def quality_report(rows: DataFrame) -> DataFrame:
     return out.orderBy("_seccion", "_orden", "clave", "metrica").drop("_seccion", "_orden")
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------------
+# The same results as DuckDB SQL -----------------------------------------------------------
 
 def _profile_sql() -> dict[str, str]:
     from ledgerflow.operators.contract import STRICT_ISSUE_DATE_SQL

@@ -211,7 +211,7 @@ def month_replacement_losses(bronze: DataFrame, folder: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------------
+# The same results as DuckDB SQL -----------------------------------------------------------
 
 def _sql():
     from ledgerflow.operators.bronze import BRONZE_HISTORY_SQL, LOADED_LINES_SQL

@@ -110,7 +110,7 @@ def check_lookup_key(categories: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------------
+# The same results as DuckDB SQL -----------------------------------------------------------
 
 def _latest_sql() -> str:
     from ledgerflow.operators.bronze import BRONZE_COLUMNS, BRONZE_HISTORY_SQL

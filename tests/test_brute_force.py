@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against direct computations on the same data."""
+"""Jobs without a DuckDB statement, checked against direct computations on the same data."""
 
 from __future__ import annotations
 

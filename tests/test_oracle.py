@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what DuckDB computes from the same tables."""
+"""Every job with a DuckDB statement returns exactly what DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
@@ -90,7 +90,7 @@ def odd_accepted(data_root) -> str:
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, odd_accepted, folder, name):
+def test_job_matches_duckdb_sql(spark, data_root, odd_accepted, folder, name):
     job, sql = CASES[name]
     tables = odd_accepted if folder == "odd-accepted" else f"{data_root}/{folder}"
     result = job(spark, tables)
