@@ -251,9 +251,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_
     """``docs`` with its columns, the repeated bytes removed from the text and ``size_column``, if there is one, renewed.
 
     Bytes left of a character that was cut through are removed too.  A document
-    of which nothing is left goes, unless its text was null or empty before.
+    of which nothing is left goes; a null or empty text stays, as an empty one.
     """
     removed = remove_repeats(docs, length, gram, id_column, text_column).where("n_removed < n_bytes or n_bytes = 0")
-    text = F.regexp_replace(F.try_validate_utf8("kept") if False else F.decode("kept", F.lit("utf-8")), "\ufffd", "")
+    kept = F.col("kept").cast("string")
+    text = F.when(F.is_valid_utf8(kept), kept).otherwise(F.regexp_replace(F.make_valid_utf8(kept), "\ufffd", ""))
     columns = [text.alias(name) if name == text_column else F.length(text).cast(docs.schema[name].dataType).alias(name) if name == size_column else F.col(f"row.`{name}`") for name in docs.columns]
     return removed.select(*columns)
