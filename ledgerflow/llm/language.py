@@ -135,7 +135,9 @@ class CrossParser(dict):
         return found[0][1], found[1][0] / (found[0][0] + found[1][0]) if found[1:] else 1.0
 
 
-_parser = lru_cache(maxsize=1)(CrossParser)
+@lru_cache(maxsize=1)
+def _parser(sample: tuple[tuple[str, str], ...]) -> CrossParser:
+    return CrossParser(sample)
 
 
 def identify_language(docs: DataFrame, sample: dict[str, str], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
