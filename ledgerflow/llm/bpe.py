@@ -1,10 +1,9 @@
 """Byte-level BPE encoding and decoding with a public vocabulary of ranked tokens.
 
-Text is cut by the vocabulary's split pattern.  Within a piece, an
-Aho-Corasick automaton over the tokens (bytes mapped to Latin-1 characters)
-finds every token that starts at each position.  The encoder takes the longest
-one that may follow the token before it, falls back to shorter ones, and steps
-back when none fits; positions found to be dead ends are not tried again, so
+Text is cut by the vocabulary's split pattern.  Within a piece, a trie of the
+tokens (bytes mapped to Latin-1 characters) finds the longest one at a
+position.  The encoder takes it if it may follow the token before, falls back to
+the shorter tokens it starts with, and steps back when none fits; positions found to be dead ends are not tried again, so
 the work is linear in the piece.  Two tokens may be neighbours exactly if
 merging their joined bytes by rank gives the same two tokens, which is
 remembered per pair, as are the ids of words.  The result equals merging by
@@ -32,6 +31,10 @@ WORD_START = re.compile(r" (?=\S)")
 REMEMBERED = 400_000
 
 
+class UnevenSpaces(Exception):
+    """White space after a space: the text cannot be cut at every space."""
+
+
 class BytePairVocabulary(dict):
     """Encoder and decoder for one file of ranked tokens, one ``base64 rank`` pair a line.
 
@@ -44,13 +47,22 @@ class BytePairVocabulary(dict):
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.lengths = {rank: len(token) for token, rank in self.ranks.items()}
         self.split = regex.compile(split_pattern).findall
+        self.by_text = {token.decode("latin-1"): rank for token, rank in self.ranks.items()}
+        self.longest_token = max(map(len, self.by_text), default=1)
         self.automaton = ahocorasick.Automaton()
-        for token, rank in self.ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), rank)
-        self.automaton.make_automaton()
+        for token, rank in self.by_text.items():
+            self.automaton.add_word(token, rank)
+        self.shorter = {rank: self.longest(token[:-1]) if len(token) > 1 else -1 for token, rank in self.by_text.items()}
         self.known_pieces: dict[str, list[int]] = {}
         self.known_pairs: dict[tuple[int, int], bool] = {}
 
+    def longest(self, text: str) -> int:
+        """The longest token that ``text`` starts with."""
+        length = self.automaton.longest_prefix(text)
+        while (token := self.by_text.get(text[:length])) is None:
+            length -= 1
+        return token
+
     def merge(self, piece: bytes) -> list[int]:
         """Merge the lowest-ranked neighbours first, the definition of BPE; for short inputs."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
@@ -80,32 +92,30 @@ class BytePairVocabulary(dict):
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        size, lengths, known_pairs = len(piece), self.lengths, self.known_pairs
-        starting: list[list[int]] = [[] for _ in piece]  # tokens from each position, the longest last
-        for last, token in self.automaton.iter(piece.decode("latin-1")):
-            starting[last - lengths[token] + 1].append(token)
+        text, size, lengths, known_pairs, shorter = piece.decode("latin-1"), len(piece), self.lengths, self.known_pairs, self.shorter
         chosen: list[int] = []
         position, before = 0, -1
-        untried = [starting[0][:]]
+        token = self.longest(text)
         dead = set()
         while position < size:
-            left = untried[-1]
-            while left:
-                token = left.pop()
+            while token >= 0:
                 end = position + lengths[token]
-                if end in dead:
-                    continue
-                fits = known_pairs.get((before, token))
-                if fits or fits is None and self.compatible(before, token):
-                    chosen.append(token)
-                    position, before = end, token
-                    untried.append(starting[end][:] if end < size else [])
-                    break
+                if end not in dead:
+                    fits = known_pairs.get((before, token))
+                    if fits or fits is None and self.compatible(before, token):
+                        break
+                token = shorter[token]
+            if token >= 0:
+                chosen.append(token)
+                position, before = end, token
+                if end < size:
+                    token = self.longest(text[end : end + self.longest_token])
             else:
                 dead.add(position)
-                untried.pop()
-                position -= lengths[chosen.pop()]
+                last = chosen.pop()
+                position -= lengths[last]
                 before = chosen[-1] if chosen else -1
+                token = shorter[last]
         return chosen
 
     def encode_part(self, part: str) -> tuple[int, ...]:
@@ -123,6 +133,8 @@ class BytePairVocabulary(dict):
         return tuple(ids)
 
     def __missing__(self, word: str) -> tuple[int, ...]:
+        if not word or word[0].isspace():
+            raise UnevenSpaces
         ids = self.encode_part(f" {word}")
         if len(word) <= 64:
             if len(self) >= REMEMBERED:
@@ -132,8 +144,12 @@ class BytePairVocabulary(dict):
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; strings of special tokens are ordinary text."""
-        first, *words = WORD_START.split(text)
-        return [*self.encode_part(first), *chain.from_iterable(map(self.__getitem__, words))]
+        first, *words = text.split(" ")
+        try:
+            return [*self.encode_part(first), *chain.from_iterable(map(self.__getitem__, words))]
+        except UnevenSpaces:
+            first, *words = WORD_START.split(text)
+            return [*self.encode_part(first), *chain.from_iterable(map(self.__getitem__, words))]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
