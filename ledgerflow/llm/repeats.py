@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import written
+from ledgerflow.llm.tables import free_finished_shuffles, written
 
 LENGTH = 100
 GRAM = 24
@@ -190,9 +190,11 @@ def _sorted_suffixes(suffixes: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """Stretches of repeated bytes: ``key``, ``start`` and ``end``, not merged; ``docs`` has a unique long ``key`` and a ``text``."""
-    found = written(_sorted_segments(written(_all_segments(docs, length, gram), "segments")), "shared-segments")
+    found = written(_sorted_segments(_all_segments(docs, length, gram)), "shared-segments")
+    free_finished_shuffles(docs.sparkSession)
     whole = found.where("repeats").select("key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
     compared = written(_sorted_suffixes(_suffixes(docs, found.where("not repeats"), length)), "suffixes")
+    free_finished_shuffles(docs.sparkSession)
     # Two rows of every partition meet here.
     edges = compared.where("edge > 0").orderBy("partition", "edge").collect()
     across = [(b["key"], b["start"]) for a, b in zip(edges, edges[1:]) if a["edge"] == 2 and b["edge"] == 1 and a[:2] == b[:2]]

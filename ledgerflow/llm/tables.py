@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.session import fresh_folder
 
@@ -16,3 +18,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     folder = fresh_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are written.
+
+    It does so once the plans that made them are collected as garbage, by
+    default every half hour; asking for it between large steps keeps the disk
+    they take to that of one step.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
