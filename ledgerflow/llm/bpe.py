@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -29,6 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WORD_START = re.compile(r" (?=\S)")
 # Words, pieces and token pairs remembered per Python worker; a full memory starts again.
 REMEMBERED = 400_000
+NO_IDS = np.empty(0, np.int32)
 
 
 class UnevenSpaces(Exception):
@@ -38,12 +40,15 @@ class UnevenSpaces(Exception):
 class BytePairVocabulary(dict):
     """Encoder and decoder for one file of ranked tokens, one ``base64 rank`` pair a line.
 
-    As a mapping it gives the token ids of a word and the space before it.
+    As a mapping it gives the packed token ids of a word and the space before it.
     """
 
     def __init__(self, rank_file: bytes, split_pattern: str = SPLIT_PATTERN):
         super().__init__()
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
+        self.token_table = np.full(max(self.ranks.values(), default=-1) + 1, None, object)
+        for token, rank in self.ranks.items():
+            self.token_table[rank] = token
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.lengths = {rank: len(token) for token, rank in self.ranks.items()}
         self.split = regex.compile(split_pattern).findall
@@ -118,7 +123,8 @@ class BytePairVocabulary(dict):
                 token = shorter[last]
         return chosen
 
-    def encode_part(self, part: str) -> tuple[int, ...]:
+    def encode_part(self, part: str) -> bytes:
+        """Token ids of a stretch of text, as packed 32-bit integers."""
         known = self.known_pieces
         if len(known) >= REMEMBERED:
             known.clear()
@@ -130,9 +136,9 @@ class BytePairVocabulary(dict):
                 if len(piece) <= 64:
                     known[piece] = found
             ids += found
-        return tuple(ids)
+        return array("i", ids).tobytes()
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise UnevenSpaces
         ids = self.encode_part(f" {word}")
@@ -142,17 +148,20 @@ class BytePairVocabulary(dict):
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; strings of special tokens are ordinary text."""
         first, *words = text.split(" ")
         try:
-            return [*self.encode_part(first), *chain.from_iterable(map(self.__getitem__, words))]
+            packed = b"".join([self.encode_part(first), *map(self.__getitem__, words)])
         except UnevenSpaces:
             first, *words = WORD_START.split(text)
-            return [*self.encode_part(first), *chain.from_iterable(map(self.__getitem__, words))]
+            packed = b"".join([self.encode_part(first), *map(self.__getitem__, words)])
+        return np.frombuffer(packed, np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        if len(ids) and not 0 <= ids.min() <= ids.max() < len(self.token_table):
+            raise ValueError("an id is outside the vocabulary")
+        return b"".join(self.token_table[ids].tolist())
 
 
 @lru_cache(maxsize=2)
@@ -179,7 +188,9 @@ def encode_texts(docs: DataFrame, rank_path: str, id_column: str = "doc_id", tex
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                ids = pa.array([vocabulary.encode(text or "") for text in part.column(1).to_pylist()], pa.list_(pa.int32()))
+                found = [vocabulary.encode(text or "") for text in part.column(1).to_pylist()]
+                offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(offsets, np.concatenate(found))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], names=[id_column, "ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()
@@ -198,7 +209,7 @@ def decode_ids(encoded: DataFrame, rank_path: str, id_column: str = "doc_id", id
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                decoded = pa.array([vocabulary.decode(ids or []) for ids in part.column(1).to_pylist()], pa.binary())
+                decoded = pa.array([vocabulary.decode(ids.values.to_numpy() if ids.is_valid else NO_IDS) for ids in part.column(1)], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=[id_column, ids_column, "decoded"])
 
     kind = encoded.schema[id_column].dataType.simpleString()

@@ -67,7 +67,7 @@ def suffix_automaton(text: str) -> dict:
 
 
 def phrase_count(text: str, start: dict) -> int:
-    """Number of phrases when each is the longest match; an unseen character is a phrase."""
+    """Number of phrases when each is the longest match; an unseen character ends a phrase."""
     phrases, state = 0, start
     for character in text:
         following = state.get(character)

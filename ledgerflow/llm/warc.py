@@ -70,7 +70,7 @@ def write_archives(captures: DataFrame, folder: str, revisit_bytes: int = REVISI
     response = F.when(revisits, _record("revisit", response_id, header, *common, digest, *refers, http)).otherwise(
         _record("response", response_id, F.concat(header, F.col("payload")), *common, digest, http)
     )
-    path = F.coalesce(F.regexp_extract("uri", r"^[^/]*//[^/]*(/.*)$", 1), F.lit("/"))
+    path = F.coalesce(F.nullif(F.regexp_extract("uri", r"^[^/]*//[^/]*(/.*)$", 1), F.lit("")), F.lit("/"))
     host = F.coalesce(F.regexp_extract("uri", r"^[^/]*//([^/]*)", 1), F.lit(""))
     asked = F.concat(F.lit("GET "), path, F.lit(" HTTP/1.1\r\nHost: "), host, F.lit(_END))
     request = _record("request", F.concat(response_id, F.lit(":request")), asked, *common, concurrent, ("Content-Type", F.lit("application/http; msgtype=request")))
