@@ -164,64 +164,3 @@ def run_checks(models: Mapping[str, DataFrame]) -> DataFrame:
                                            "other_model", "other_column", no_list.alias("allowed"), "failures"),
     ]
     return _union(parts)
-
-
-# The same results as DuckDB SQL -----------------------------------------------------------
-
-def _model_sql() -> dict[str, str]:
-    from ledgerflow.operators.dimensions import DIM_CATEGORY_SQL, DIM_COUNTERPARTY_SQL, DIM_DATE_SQL
-    from ledgerflow.operators.facts import (
-        FACT_DOCUMENTS_SQL, FACT_PAYROLL_MONTHLY_SQL, REPORT_DOCUMENTS_SQL, REPORT_MONTHLY_BALANCE_SQL,
-    )
-    from ledgerflow.operators.silver import SILVER_CLASSIFIED_SQL, SILVER_DOCUMENTS_SQL
-
-    return {
-        "slv_documentos": SILVER_DOCUMENTS_SQL, "slv_documentos_clasificados": SILVER_CLASSIFIED_SQL,
-        "dim_fecha": DIM_DATE_SQL, "dim_tercero": DIM_COUNTERPARTY_SQL, "dim_categoria": DIM_CATEGORY_SQL,
-        "fct_documentos": FACT_DOCUMENTS_SQL, "fct_nomina_mensual": FACT_PAYROLL_MONTHLY_SQL,
-        "rpt_documentos": REPORT_DOCUMENTS_SQL, "rpt_balance_mensual": REPORT_MONTHLY_BALANCE_SQL,
-        "categoria_documento": "SELECT * FROM categoria_documento",
-        "categoria_etiqueta": "SELECT * FROM categoria_etiqueta", "forma_pago": "SELECT * FROM forma_pago",
-    }
-
-
-def _checks_sql() -> dict[str, str]:
-    models = _model_sql()
-    not_null = " UNION ALL ".join(
-        f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failures FROM ({models[m]})"
-        for m, c in NOT_NULL_RULES
-    )
-    unique = " UNION ALL ".join(
-        f"SELECT '{m}' AS model, '{c}' AS column_name, (SELECT count(*) FROM (SELECT {c} FROM ({models[m]}) "
-        f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)) AS failures"
-        for m, c in UNIQUE_RULES
-    )
-
-    def _list(values):
-        return "[" + ", ".join(f"'{v}'" for v in values) + "]"
-
-    accepted = " UNION ALL ".join(
-        f"SELECT '{m}' AS model, '{c}' AS column_name, {_list(v)} AS allowed, "
-        f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT list_contains({_list(v)}, CAST({c} AS VARCHAR))) AS failures FROM ({models[m]})"
-        for m, c, v in ACCEPTED_VALUES_RULES
-    )
-    relationships = " UNION ALL ".join(
-        f"SELECT '{m}' AS model, '{c}' AS column_name, '{pm}' AS other_model, '{pc}' AS other_column, "
-        f"(SELECT count(*) FROM ({models[m]}) x WHERE x.{c} IS NOT NULL AND x.{c} NOT IN "
-        f"(SELECT {pc} FROM ({models[pm]}) WHERE {pc} IS NOT NULL)) AS failures"
-        for m, c, pm, pc in RELATIONSHIP_RULES
-    )
-    run = f"""
-SELECT 'not_null' AS "check", model, column_name, NULL::VARCHAR AS other_model, NULL::VARCHAR AS other_column,
-       NULL::VARCHAR[] AS allowed, failures FROM ({not_null})
-UNION ALL SELECT 'unique', model, column_name, NULL, NULL, NULL, failures FROM ({unique})
-UNION ALL SELECT 'accepted_values', model, column_name, NULL, NULL, allowed, failures FROM ({accepted})
-UNION ALL SELECT 'relationships', model, column_name, other_model, other_column, NULL, failures FROM ({relationships})
-"""
-    return {
-        "check_not_null": not_null, "check_unique": unique, "check_accepted_values": accepted,
-        "check_relationships": relationships, "run_checks": run,
-    }
-
-
-CHECKS_SQL = _checks_sql()

@@ -215,45 +215,10 @@ def month_replacement_losses(bronze: DataFrame, folder: DataFrame) -> DataFrame:
 
 def _sql():
     from ledgerflow.operators.bronze import BRONZE_HISTORY_SQL, LOADED_LINES_SQL
-    from ledgerflow.operators.facts import FACT_DOCUMENTS_SQL, REPORT_DOCUMENTS_SQL
-    from ledgerflow.operators.silver import KEEP_LATEST_SQL, SILVER_CLASSIFIED_SQL, SILVER_DOCUMENTS_SQL
+    from ledgerflow.operators.silver import KEEP_LATEST_SQL, SILVER_DOCUMENTS_SQL
 
-    month = "CAST(date_trunc('month', fecha_emision) AS DATE)"
     money_sum = "CAST(coalesce(sum({c}), 0) AS DECIMAL(38, 9))"
     return {
-        "vat_position_monthly": f"""
-SELECT {month} AS periodo, {money_sum.format(c='iva_generado')} AS iva_generado,
-       {money_sum.format(c='iva_descontable')} AS iva_descontable,
-       CAST(coalesce(sum(iva_generado), 0) - coalesce(sum(iva_descontable), 0) AS DECIMAL(38, 9)) AS saldo
-FROM ({REPORT_DOCUMENTS_SQL}) GROUP BY 1""",
-        "sales_by_size_band": f"""
-SELECT {month} AS periodo, rango_factura, count(*) AS documentos, {money_sum.format(c='base_sin_iva')} AS base
-FROM ({FACT_DOCUMENTS_SQL}) WHERE rango_factura <> 'No aplica' GROUP BY 1, 2""",
-        "new_customers_monthly": f"""
-SELECT {month} AS periodo,
-       count(DISTINCT nit_tercero) FILTER (WHERE tipo_cliente_mes = 'Nuevo') AS nuevos,
-       count(DISTINCT nit_tercero) FILTER (WHERE tipo_cliente_mes = 'Recurrente') AS recurrentes
-FROM ({REPORT_DOCUMENTS_SQL}) WHERE categoria = 'venta' GROUP BY 1""",
-        "top_customers_by_sales": f"""
-SELECT row_number() OVER (ORDER BY ventas DESC NULLS LAST, nit) AS rank, nit, tercero, ventas FROM (
-    SELECT nit_tercero AS nit, max(tercero) AS tercero, CAST(sum(ventas_netas) AS DECIMAL(38, 9)) AS ventas
-    FROM ({REPORT_DOCUMENTS_SQL}) WHERE nit_tercero IS NOT NULL
-    GROUP BY nit_tercero HAVING bool_or(categoria = 'venta')
-) ORDER BY ventas DESC NULLS LAST, nit LIMIT 20""",
-        "supplier_concentration": f"""
-WITH s AS (SELECT {month} AS periodo, nit_tercero AS nit, count(*) AS documentos,
-                  CAST(sum(base_neta) AS DECIMAL(38, 9)) AS compras
-           FROM ({FACT_DOCUMENTS_SQL}) WHERE categoria = 'compra' GROUP BY 1, 2)
-SELECT periodo, nit, documentos, compras,
-       CASE WHEN sum(compras) OVER (PARTITION BY periodo) <> 0
-            THEN CAST(compras AS DOUBLE) / CAST(sum(compras) OVER (PARTITION BY periodo) AS DOUBLE) END AS participacion
-FROM s""",
-        "payment_terms_mix": f"""
-SELECT {month} AS periodo, forma_pago, count(*) AS documentos, {money_sum.format(c='total_neto')} AS total_neto
-FROM ({REPORT_DOCUMENTS_SQL}) GROUP BY 1, 2""",
-        "unmapped_document_types": f"""
-SELECT grupo, tipo_de_documento, count(*) AS documentos, {money_sum.format(c='total')} AS total
-FROM ({SILVER_CLASSIFIED_SQL}) WHERE categoria IS NULL GROUP BY 1, 2""",
         "withholding_totals_monthly": f"""
 SELECT periodo,
        count(*) FILTER (WHERE coalesce(rete_iva <> 0, false) OR coalesce(rete_renta <> 0, false) OR coalesce(rete_ica <> 0, false)) AS documentos,
@@ -277,17 +242,6 @@ SELECT a.cufe_cude, a.cargas, a.versiones,
        (SELECT min(total) FROM b WHERE b.cufe_cude = a.cufe_cude AND b._fecha_carga = a.t0) AS total_primero,
        (SELECT max(total) FROM b WHERE b.cufe_cude = a.cufe_cude AND b._fecha_carga = a.t1) AS total_ultimo
 FROM agg a WHERE a.versiones >= 2""",
-        "monthly_category_summary": f"""
-SELECT {month} AS periodo, categoria, categoria_nombre, tipo_flujo, count(*) AS documentos,
-       {money_sum.format(c='base_neta')} AS base_neta, {money_sum.format(c='iva_neto')} AS iva_neto,
-       {money_sum.format(c='total_neto')} AS total_neto
-FROM ({REPORT_DOCUMENTS_SQL}) GROUP BY 1, 2, 3, 4""",
-        "counterparty_monthly_activity": f"""
-SELECT {month} AS periodo, nit_tercero AS nit, count(*) AS documentos,
-       CAST(coalesce(sum(base_neta) FILTER (WHERE categoria = 'venta'), 0) AS DECIMAL(38, 9)) AS ventas,
-       CAST(coalesce(sum(base_neta) FILTER (WHERE categoria = 'compra'), 0) AS DECIMAL(38, 9)) AS compras,
-       CAST(coalesce(sum(base_neta) FILTER (WHERE categoria = 'pago_prestadores'), 0) AS DECIMAL(38, 9)) AS prestadores
-FROM ({FACT_DOCUMENTS_SQL}) GROUP BY 1, 2""",
         "late_arrivals": f"""
 WITH f AS (SELECT cufe_cude, arg_min(struct_pack(p := periodo, w := _period_from), struct_pack(t := _fecha_carga, p := _period_from, m := periodo)) AS first
            FROM ({LOADED_LINES_SQL}) WHERE cufe_cude IS NOT NULL GROUP BY cufe_cude)
@@ -298,17 +252,8 @@ FROM f GROUP BY 1""",
 
 
 REPORT_SQL = _sql()
-VAT_POSITION_MONTHLY_SQL = REPORT_SQL["vat_position_monthly"]
-SALES_BY_SIZE_BAND_SQL = REPORT_SQL["sales_by_size_band"]
-NEW_CUSTOMERS_MONTHLY_SQL = REPORT_SQL["new_customers_monthly"]
-TOP_CUSTOMERS_BY_SALES_SQL = REPORT_SQL["top_customers_by_sales"]
-SUPPLIER_CONCENTRATION_SQL = REPORT_SQL["supplier_concentration"]
-PAYMENT_TERMS_MIX_SQL = REPORT_SQL["payment_terms_mix"]
-UNMAPPED_DOCUMENT_TYPES_SQL = REPORT_SQL["unmapped_document_types"]
 WITHHOLDING_TOTALS_MONTHLY_SQL = REPORT_SQL["withholding_totals_monthly"]
 DUPLICATE_FOLIOS_SQL = REPORT_SQL["duplicate_folios"]
 RECEPTION_TIME_QUALITY_SQL = REPORT_SQL["reception_time_quality"]
 DOCUMENT_CORRECTIONS_SQL = REPORT_SQL["document_corrections"]
 LATE_ARRIVALS_SQL = REPORT_SQL["late_arrivals"]
-MONTHLY_CATEGORY_SUMMARY_SQL = REPORT_SQL["monthly_category_summary"]
-COUNTERPARTY_MONTHLY_ACTIVITY_SQL = REPORT_SQL["counterparty_monthly_activity"]

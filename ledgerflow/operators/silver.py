@@ -152,17 +152,6 @@ def _type_documents_sql() -> str:
 TYPE_DOCUMENTS_SQL = _type_documents_sql()
 SILVER_DOCUMENTS_SQL = _typed_sql(KEEP_LATEST_SQL)
 
-SILVER_CLASSIFIED_SQL = f"""
-SELECT s.*, c.categoria, c.signo,
-       s.total - s.iva AS base_sin_iva,
-       c.signo * (s.total - s.iva) AS base_neta,
-       c.signo * s.iva AS iva_neto,
-       CASE WHEN s.grupo = 'Emitido' THEN s.nit_receptor ELSE s.nit_emisor END AS nit_tercero,
-       CASE WHEN s.grupo = 'Emitido' THEN s.nombre_receptor ELSE s.nombre_emisor END AS nombre_tercero
-FROM ({SILVER_DOCUMENTS_SQL}) s
-LEFT JOIN categoria_documento c ON s.grupo = c.grupo AND s.tipo_de_documento = c.tipo_de_documento
-"""
-
 CHECK_LOOKUP_KEY_SQL = """
 SELECT grupo, tipo_de_documento, count(*) AS n FROM categoria_documento
 GROUP BY grupo, tipo_de_documento HAVING count(*) > 1

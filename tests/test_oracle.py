@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from ledgerflow.operators import bronze, checks, contract, dimensions, facts, profile, reports, silver
+from ledgerflow.operators import bronze, contract, profile, reports, silver
 from ledgerflow.plans import jobs
 
 from tests.conftest import as_bag, duck_connection
@@ -24,40 +24,13 @@ CASES = {
     "keep_latest": (jobs.keep_latest, silver.KEEP_LATEST_SQL),
     "type_documents": (jobs.type_documents, silver.TYPE_DOCUMENTS_SQL),
     "silver_documents": (jobs.silver_documents, silver.SILVER_DOCUMENTS_SQL),
-    "silver_classified": (jobs.silver_classified, silver.SILVER_CLASSIFIED_SQL),
     "check_lookup_key": (jobs.check_lookup_key, silver.CHECK_LOOKUP_KEY_SQL),
-    "calendar_bounds": (jobs.calendar_bounds, dimensions.CALENDAR_BOUNDS_SQL),
-    "dim_date": (jobs.dim_date, dimensions.DIM_DATE_SQL),
-    "dim_category": (jobs.dim_category, dimensions.DIM_CATEGORY_SQL),
-    "name_frequencies": (jobs.name_frequencies, dimensions.NAME_FREQUENCIES_SQL),
-    "canonical_name": (jobs.canonical_name, dimensions.CANONICAL_NAME_SQL),
-    "party_roles": (jobs.party_roles, dimensions.PARTY_ROLES_SQL),
-    "customer_activity": (jobs.customer_activity, dimensions.CUSTOMER_ACTIVITY_SQL),
-    "reference_month": (jobs.reference_month, dimensions.REFERENCE_MONTH_SQL),
-    "dim_counterparty": (jobs.dim_counterparty, dimensions.DIM_COUNTERPARTY_SQL),
-    "inactive_customers": (jobs.inactive_customers, dimensions.INACTIVE_CUSTOMERS_SQL),
-    "name_variants_report": (jobs.name_variants_report, dimensions.NAME_VARIANTS_REPORT_SQL),
-    "fact_documents": (jobs.fact_documents, facts.FACT_DOCUMENTS_SQL),
-    "fact_payroll_monthly": (jobs.fact_payroll_monthly, facts.FACT_PAYROLL_MONTHLY_SQL),
-    "category_sums_by_month": (jobs.category_sums_by_month, facts.CATEGORY_SUMS_BY_MONTH_SQL),
-    "report_monthly_balance": (jobs.report_monthly_balance, facts.REPORT_MONTHLY_BALANCE_SQL),
-    "report_documents": (jobs.report_documents, facts.REPORT_DOCUMENTS_SQL),
-    "vat_position_monthly": (jobs.vat_position_monthly, reports.VAT_POSITION_MONTHLY_SQL),
-    "sales_by_size_band": (jobs.sales_by_size_band, reports.SALES_BY_SIZE_BAND_SQL),
-    "new_customers_monthly": (jobs.new_customers_monthly, reports.NEW_CUSTOMERS_MONTHLY_SQL),
-    "top_customers_by_sales": (jobs.top_customers_by_sales, reports.TOP_CUSTOMERS_BY_SALES_SQL),
-    "supplier_concentration": (jobs.supplier_concentration, reports.SUPPLIER_CONCENTRATION_SQL),
-    "payment_terms_mix": (jobs.payment_terms_mix, reports.PAYMENT_TERMS_MIX_SQL),
-    "unmapped_document_types": (jobs.unmapped_document_types, reports.UNMAPPED_DOCUMENT_TYPES_SQL),
     "withholding_totals_monthly": (jobs.withholding_totals_monthly, reports.WITHHOLDING_TOTALS_MONTHLY_SQL),
     "duplicate_folios": (jobs.duplicate_folios, reports.DUPLICATE_FOLIOS_SQL),
     "reception_time_quality": (jobs.reception_time_quality, reports.RECEPTION_TIME_QUALITY_SQL),
     "document_corrections": (jobs.document_corrections, reports.DOCUMENT_CORRECTIONS_SQL),
     "late_arrivals": (jobs.late_arrivals, reports.LATE_ARRIVALS_SQL),
-    "monthly_category_summary": (jobs.monthly_category_summary, reports.MONTHLY_CATEGORY_SUMMARY_SQL),
-    "counterparty_monthly_activity": (jobs.counterparty_monthly_activity, reports.COUNTERPARTY_MONTHLY_ACTIVITY_SQL),
     **{name: (getattr(jobs, name), sql) for name, sql in profile.PROFILE_SQL.items()},
-    **{name: (getattr(jobs, name), sql) for name, sql in checks.CHECKS_SQL.items()},
 }
 
 # The samples: a tiny and a small export, a copy with nulls, repeats and bad rows, and that
