@@ -27,7 +27,7 @@ from ledgerflow.operators.bronze import add_period, pseudonymize
 from ledgerflow.operators.contract import accepted_workbooks, check_contract, workbook_load_audit
 from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.totals import exact_cent_total
-from ledgerflow.session import path_exists
+from ledgerflow.session import fresh_folder, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -117,25 +117,22 @@ def rejected_workbooks(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     return audit.join(verdict, "workbook_id").select("workbook_id", "file_name", "missing", "extra", "fechas_invalidas")
 
 
-def report_rejections(rows: DataFrame, workbooks: DataFrame, shown: int = 20) -> int:
-    """Log why workbooks are rejected (the first ``shown`` of them) and return how many are."""
-    rejected = rejected_workbooks(rows, workbooks)
-    total = rejected.count()
-    for r in rejected.orderBy("workbook_id").limit(shown).collect():
-        log.warning(
-            "workbook %s (%s) not loaded: missing %s, extra %s, %d unparseable issue dates",
-            r["workbook_id"], r["file_name"], r["missing"], r["extra"], r["fechas_invalidas"],
-        )
-    if total > shown:
-        log.warning("%d more workbooks not loaded", total - shown)
-    return total
+def report_rejections(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Write every rejected workbook with its reasons to a new table, log their number and return the table."""
+    folder = fresh_folder(rows.sparkSession, "rejected-workbooks")
+    rejected_workbooks(rows, workbooks).write.parquet(folder)
+    rejected = rows.sparkSession.read.parquet(folder)
+    count = rejected.count()
+    if count:
+        log.warning("%d workbooks not loaded; their missing and extra columns and bad dates are in %s", count, folder)
+    return rejected
 
 
 def ingest_exports(rows: DataFrame, workbooks: DataFrame, folder: str) -> DataFrame:
     """Load the accepted workbooks into the landing folder and return the folder as written.
 
     Rejected workbooks write nothing; the reasons (missing and extra header
-    columns, unparseable issue dates) are logged before anything is written.
+    columns, unparseable issue dates) are written to a table of their own first.
     """
     report_rejections(rows, workbooks)
     write_month_partitions(replaced_months(rows, workbooks), folder)

@@ -1,68 +1,43 @@
-"""Control totals that equal the exact decimal sum of double amounts, rounded to cents.
+"""Control totals that equal the exact sum of double amounts, rounded to cents.
 
-Spark turns a double into a decimal through its shortest decimal form, which
-can differ from the double's exact binary value by up to one unit in the last
-place.  The fast path sums those decimals and bounds the accumulated
-difference; when the sum is further than that bound from a half-cent tie, its
-cent rounding is provably the exact one.  Only a sum sitting on a tie is
-re-added from the exact binary values, partition by partition, with Python's
-exact decimals; the driver then adds one partial sum per partition.
+Each double is split, truncating toward zero, into its whole part and two parts
+of its fraction, scaled to whole numbers.  Every step is exact for doubles, so
+Spark sums three columns of integers and the driver puts three sums together.
 """
 
 from __future__ import annotations
 
 import decimal
-from collections.abc import Iterator
+from fractions import Fraction
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions.money import MONEY
-
 CENT = decimal.Decimal("0.01")
-HALF_CENT = decimal.Decimal("0.005")
-# One unit in the last place of a double, relative to its magnitude, and the
-# largest rounding of a shortest form to nine decimals.
-RELATIVE_ULP = 2.0 ** -52
-NINE_DECIMALS_HALF_STEP = 5e-10
+# Bits of a fraction in each of its two parts; amounts from a hundred-millionth up are split whole.
+PART_BITS = 40
 CONTROL_TOTAL_SCHEMA = T.StructType([
     T.StructField("filas", T.LongType()),
     T.StructField("total", T.DecimalType(38, 2)),
 ])
 
 
-def _exact_partition_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    context = decimal.Context(prec=2000)
-    total = decimal.Decimal(0)
-    for batch in batches:
-        for value in batch["v"].dropna():
-            total = context.add(total, decimal.Decimal(float(value)))
-    yield pd.DataFrame({"s": [str(total)]})
-
-
 def exact_cent_total(df: DataFrame, column: str = "total") -> tuple[int, decimal.Decimal]:
     """Row count and the exact sum of a double column rounded half away from zero to cents (0 when empty)."""
-    values = df.select(F.col(column).cast("double").alias("v"))
-    stats = values.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("v").cast(MONEY)).alias("approx"),
-        F.sum(F.abs("v")).alias("magnitude"),
-        F.count("v").alias("present"),
-    ).first()
-    rows, approx = stats["rows"], stats["approx"] or decimal.Decimal(0)
-    bound = (stats["magnitude"] or 0.0) * RELATIVE_ULP * 1.01 + (stats["present"] or 0) * NINE_DECIMALS_HALF_STEP
-    cents_below = (approx / CENT).to_integral_value(rounding=decimal.ROUND_FLOOR) * CENT
-    distance_to_tie = abs(approx - (cents_below + HALF_CENT))
-    if distance_to_tie > decimal.Decimal(repr(bound)):
-        return rows, approx.quantize(CENT, rounding=decimal.ROUND_HALF_UP)
-    partials = values.mapInPandas(_exact_partition_sums, "s string").collect()
-    context = decimal.Context(prec=2000)
-    exact = decimal.Decimal(0)
-    for row in partials:
-        exact = context.add(exact, decimal.Decimal(row["s"]))
-    return rows, exact.quantize(CENT, rounding=decimal.ROUND_HALF_UP)
+    scale = float(2**PART_BITS)
+    parts = (
+        df.select(F.col(column).cast("double").alias("rest"))
+        .withColumn("whole", F.col("rest").cast("long"))
+        .withColumn("rest", (F.col("rest") - F.col("whole").cast("double")) * scale)
+        .withColumn("high", F.col("rest").cast("long"))
+        .withColumn("low", ((F.col("rest") - F.col("high").cast("double")) * scale).cast("long"))
+    )
+    sums = parts.agg(F.count(F.lit(1)).alias("rows"), *[F.sum(F.col(name).cast("decimal(20,0)")).alias(name) for name in ("whole", "high", "low")]).first()
+    whole, high, low = (int(sums[name] or 0) for name in ("whole", "high", "low"))
+    cents = 100 * (whole + Fraction(high, 2**PART_BITS) + Fraction(low, 4**PART_BITS))
+    rounded = int(abs(cents) + Fraction(1, 2)) * (1 if cents >= 0 else -1)
+    return sums["rows"], decimal.Decimal(rounded).scaleb(-2).quantize(CENT)
 
 
 def control_totals_frame(spark: SparkSession, df: DataFrame, column: str = "total") -> DataFrame:

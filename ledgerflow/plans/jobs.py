@@ -45,7 +45,7 @@ def publish_table(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     location = fresh_folder(spark, name)
     df.write.mode("overwrite").option("path", location).saveAsTable(name)
-    return spark.table(name)
+    return spark.read.parquet(location)  # by place: a session view may carry the same name
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -75,9 +75,13 @@ def _write(df: DataFrame, location: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """A written model, also registered as a session view under its table name."""
+    """A written model; silver is also registered as a session view, gold and the rest as external tables."""
     df = spark.read.parquet(f"{target}/{name}")
-    df.createOrReplaceTempView(name)
+    if name.startswith("slv_"):
+        df.createOrReplaceTempView(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")  # an external table: its files stay
+        spark.catalog.createTable(name, path=f"{target}/{name}", source="parquet")
     return df
 
 

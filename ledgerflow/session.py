@@ -17,10 +17,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     ones at run time; the session time zone is UTC so that load times and
     reception times render the same on every machine.
     """
+    builder = SparkSession.builder.master(master).appName(app_name)
+    if master.startswith("local"):  # a cluster brings its own number, fit for its data
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -40,7 +41,8 @@ def storage_root(spark: SparkSession) -> str:
     machine-local one would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_SETTING, None)
+    # The setting names the same folder in every session; Spark's own value is a new one below it each time.
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
     if folder:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(folder)

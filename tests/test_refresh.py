@@ -58,11 +58,22 @@ def test_fingerprint_follows_the_input_files(spark, data_root):
     for name in ("einvoice_rows", "invoice_workbooks", "categoria_documento", "categoria_etiqueta", "forma_pago"):
         source = f"{data_root}/sf0.001/{name}.parquet"
         if os.path.isdir(source):
-            shutil.copytree(source, f"{copy}/{name}.parquet")
+            shutil.copytree(source, f"{copy}/{name}.parquet", copy_function=shutil.copyfile)
         else:
-            shutil.copy(source, copy)
+            shutil.copyfile(source, f"{copy}/{name}.parquet")
     first = refresh.input_fingerprint(spark, copy)
     assert refresh.input_fingerprint(spark, copy) == first
     # Rewrite one lookup in place (made-up change): the fingerprint must change.
     spark.read.parquet(f"{copy}/forma_pago.parquet").limit(1).toPandas().to_parquet(f"{copy}/forma_pago.parquet")
     assert refresh.input_fingerprint(spark, copy) != first
+
+
+def test_published_models_come_from_the_given_folder_after_a_refresh(spark, data_root):
+    from ledgerflow.plans import jobs
+
+    refresh.refresh_all_models_job(spark, f"{data_root}/sf0.001").collect()
+    rows = spark.read.parquet(f"{data_root}/sf0.01/einvoice_rows.parquet").select("cufe_cude")
+    published = jobs.fact_documents(spark, f"{data_root}/sf0.01")
+    assert published.join(rows, "cufe_cude", "left_anti").isEmpty()
+    classified = jobs.silver_classified(spark, f"{data_root}/sf0.01").filter("categoria IN ('venta', 'compra', 'pago_prestadores')")
+    assert published.count() == classified.count()

@@ -104,8 +104,18 @@ def test_rejections_name_their_reasons(spark, data_root, caplog):
     assert any(r["missing"] or r["extra"] for r in rejected.values())
     assert all(r["fechas_invalidas"] > 0 or r["missing"] or r["extra"] for r in rejected.values())
     with caplog.at_level("WARNING", logger="ledgerflow.operators.storage"):
-        assert storage.report_rejections(odd.rows, odd.workbooks, shown=3) == len(rejected)
-    assert "not loaded" in caplog.text and "more workbooks not loaded" in caplog.text
+        written = storage.report_rejections(odd.rows, odd.workbooks)
+    assert f"{len(rejected)} workbooks not loaded" in caplog.text
+    assert {r["workbook_id"]: r for r in written.collect()} == rejected
+
+
+def test_every_rejected_workbook_is_named(spark, tables):
+    # Made up for the test: 25 workbooks that lack all but one column and add another.
+    bad = tables.workbooks.limit(1).drop("workbook_id", "header").crossJoin(spark.range(25).withColumnRenamed("id", "workbook_id"))
+    bad = bad.withColumn("header", F.array(F.lit("Folio"), F.lit("Otra"))).select(tables.workbooks.columns)
+    found = storage.report_rejections(tables.rows.limit(0), bad).collect()
+    assert sorted(r["workbook_id"] for r in found) == list(range(25))
+    assert all(r["extra"] == ["Otra"] and len(r["missing"]) == 31 for r in found)
 
 
 def test_publish_replaces_only_incoming_months(spark, tables):
