@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,10 @@ def free_finished_shuffles(spark: SparkSession) -> None:
 
     It does so once the plans that made them are collected as garbage, by
     default every half hour; asking for it between large steps keeps the disk
-    they take to that of one step.
+    they take to that of one step.  The first collection releases the plans, the
+    second their shuffles.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
