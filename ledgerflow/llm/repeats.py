@@ -36,6 +36,8 @@ from ledgerflow.llm.tables import free_finished_shuffles, written
 
 LENGTH = 100
 GRAM = 24
+# Bytes by which suffixes are put in order before their hashes; more of them only make the sorted rows larger.
+LEADING = 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(5).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -151,7 +153,7 @@ def _suffixes(docs: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
                 firsts, counts = starts.values.to_numpy(), windows.values.to_numpy()
                 at = np.repeat(firsts - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
                 leading = np.zeros(len(at), np.uint64)
-                for i in range(8):
+                for i in range(LEADING):
                     leading = leading << np.uint64(8) | content[at + i]
                 yield _table([leading, rolling.of(at, at + length), np.full(len(at), key.as_py()), at], ["leading", "content", "key", "start"])
 
