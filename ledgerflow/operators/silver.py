@@ -38,7 +38,7 @@ def type_documents(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return bronze.select(*[typed.get(c, F.col(c)).alias(c) for c in SILVER_COLUMNS], *keep)
 
 
-def keep_latest(bronze: DataFrame, key: str = "cufe_cude", load_time: str = preset.LOAD_TIME) -> DataFrame:
+def keep_latest(bronze: DataFrame, key: str | list[str] = "cufe_cude", load_time: str = preset.LOAD_TIME) -> DataFrame:
     """One row per document id: the one from the latest load.
 
     Ties between differing rows of the same load go to the row greatest in

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import bronze as bronze_ops
-from ledgerflow.operators import checks, contract, dimensions, facts, profile, reports, silver, storage
+from ledgerflow.operators import audits, checks, contract, dimensions, facts, profile, receivables, reports, silver, storage
 from ledgerflow.plans.models import InvoiceModels
 from ledgerflow.session import fresh_folder
 from ledgerflow.sources.tables import read_export_tables, read_table
@@ -319,6 +319,49 @@ def payment_terms_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.payment_terms_mix(_models(spark, tables_dir).report)
 
 
+# Receivables and audits ------------------------------------------------------------------
+
+
+def receivables_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open credit-sale balance per customer and month; payments without a credit invoice go to the table ``pagos_sin_factura``."""
+    m = _models(spark, tables_dir)
+    payments = read_table(spark, tables_dir, "payment_status")
+    publish_table(receivables.unmatched_payments(m.facts, payments), "pagos_sin_factura")
+    return receivables.receivables_by_customer(m.classified, m.facts, payments)
+
+
+def receivables_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer, open instalments by days overdue and the mean days to pay."""
+    m = _models(spark, tables_dir)
+    return receivables.receivables_ageing(m.classified, m.facts, read_table(spark, tables_dir, "payment_status"))
+
+
+def vat_by_rate_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """VAT charged and paid per month and effective rate."""
+    return audits.vat_by_rate_band(_lazy_models(spark, tables_dir).classified)
+
+
+def counterparty_name_merge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax ids whose chosen names differ only by punctuation, spacing, case or accents."""
+    return audits.counterparty_name_merge_candidates(_models(spark, tables_dir).classified)
+
+
+def issued_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice numbers missing from the company's own series."""
+    return audits.issued_number_gaps(_lazy_models(spark, tables_dir).silver)
+
+
+def possible_double_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases that a supplier may have billed twice."""
+    return audits.possible_double_invoices(_lazy_models(spark, tables_dir).facts)
+
+
+def balance_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months whose balance each load changed, and by how much."""
+    m = _lazy_models(spark, tables_dir)
+    return audits.balance_restatements(m.bronze, m.tables.categories)
+
+
 # Data checks ----------------------------------------------------------------------------
 
 
@@ -418,5 +461,3 @@ def profile_zero_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole profile of the raw export as one ordered metrics table."""
     return profile.quality_report(read_table(spark, tables_dir, "einvoice_rows"))
-
-

@@ -69,6 +69,14 @@ PAYMENT_TERMS_SCHEMA = T.StructType([
     T.StructField("codigo", T.StringType()),
     T.StructField("forma_pago", T.StringType()),
 ])
+PAYMENT_STATUS_SCHEMA = T.StructType([
+    T.StructField("installment_id", T.LongType()),
+    T.StructField("cufe_cude", T.StringType()),
+    T.StructField("due_on", T.DateType()),
+    T.StructField("amount_due", T.DoubleType()),
+    T.StructField("paid_on", T.DateType()),
+    T.StructField("amount_paid", T.DoubleType()),
+])
 
 # Lineage columns added to every loaded line.
 SOURCE_FILE = "_archivo_origen"
@@ -84,6 +92,7 @@ PERSON_DOCUMENT_TYPES: tuple[str, ...] = ("Nomina Individual", "Documento soport
 DEFAULT_SALT = "test-salt"
 
 INVOICE_TYPE = "Factura electrónica"
+CREDIT_NOTE_TYPE = "Nota de crédito electrónica"
 EVENT_TYPE = "Application response"
 
 SALES = "venta"
@@ -102,6 +111,8 @@ SIZE_BANDS: tuple[str, ...] = (
 )
 NOT_APPLICABLE = "No aplica"
 
+# Payment code of a sale on credit.
+CREDIT_TERMS = "2"
 CUSTOMER_NEW = "Nuevo"
 CUSTOMER_RETURNING = "Recurrente"
 CUSTOMER_ACTIVE = "Activo"

@@ -33,6 +33,7 @@ TABLE_SCHEMAS = {
     "categoria_documento": preset.DOCUMENT_CATEGORY_SCHEMA,
     "categoria_etiqueta": preset.CATEGORY_LABEL_SCHEMA,
     "forma_pago": preset.PAYMENT_TERMS_SCHEMA,
+    "payment_status": preset.PAYMENT_STATUS_SCHEMA,
 }
 
 
