@@ -183,7 +183,7 @@ def quality_report(rows: DataFrame) -> DataFrame:
         _metric(profile_by_month(lines), "meses", {"n": "n"}, "periodo", F.unix_date("periodo")),
         _metric(fence, "atipicos", {"q1": "q1", "q3": "q3", "umbral": "umbral"}),
         _metric(profile_outliers(lines, fence).agg(F.count(F.lit(1)).alias("n")), "atipicos", {"por_encima": "n"}),
-        _metric(top_outliers(lines, fence), "atipicos_mayores", {"total": "total"}, "rank", F.col("rank")),
+        _metric(top_outliers(lines, fence), "atipicos_mayores", {c: c for c in OUTLIER_COLUMNS}, "rank", F.col("rank")),
         _metric(profile_zero_totals(lines), "totales_cero", {"n": "n"}),
     ]
     out = sections[0].withColumn("_seccion", F.lit(0))

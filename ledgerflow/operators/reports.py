@@ -96,8 +96,9 @@ def supplier_concentration(facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("documentos"),
         money_sum(F.col("base_neta"), zero_when_empty=False).alias("compras"),
     )
-    # The month's total over already aggregated (month, supplier) rows: a window, not a second pass.
-    joined = per_supplier.withColumn("_mes", F.sum("compras").over(Window.partitionBy("periodo")))
+    # At most twelve totals a year: broadcast without counting.
+    months = per_supplier.groupBy("periodo").agg(F.sum("compras").alias("_mes"))
+    joined = per_supplier.join(F.broadcast(months), "periodo", "left")
     share = F.try_divide(F.col("compras").cast("double"), F.col("_mes").cast("double"))
     return joined.select(
         "periodo", "nit", "documentos", "compras",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import bronze as bronze_ops
 from ledgerflow.operators import audits, checks, contract, dimensions, facts, profile, receivables, reports, silver, storage
 from ledgerflow.plans.models import InvoiceModels
-from ledgerflow.session import fresh_folder
+from ledgerflow.session import fresh_folder, id_salt
 from ledgerflow.sources.tables import read_export_tables, read_table
 
 
@@ -22,13 +22,13 @@ def _models(spark: SparkSession, tables_dir: str, written: tuple[str, ...] | Non
     workspace = fresh_folder(spark, "models")
     tables = read_export_tables(spark, tables_dir)
     if written is None:
-        return InvoiceModels(tables, workspace=workspace)
-    return InvoiceModels(tables, workspace=workspace, written=written)
+        return InvoiceModels(tables, id_salt(spark), workspace=workspace)
+    return InvoiceModels(tables, id_salt(spark), workspace=workspace, written=written)
 
 
 def _lazy_models(spark: SparkSession, tables_dir: str) -> InvoiceModels:
     """Models of one export, nothing written: for jobs where each model has a single reader."""
-    return InvoiceModels(read_export_tables(spark, tables_dir))
+    return InvoiceModels(read_export_tables(spark, tables_dir), id_salt(spark))
 
 
 def _checked_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -91,7 +91,7 @@ def _published(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
     storage.ingest_exports(t.rows, t.workbooks, folder)
     location = fresh_folder(spark, "facturacion_dian")
     table = "facturacion_dian_" + location.rsplit("-", 1)[-1]
-    return folder, storage.publish_bronze(spark, folder, table, location)
+    return folder, storage.publish_bronze(spark, folder, table, location, id_salt(spark))
 
 
 def publish_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def bronze_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pseudonymize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payroll and support documents of the raw export with hashed recipient id and name."""
-    return bronze_ops.pseudonymized_recipients(read_table(spark, tables_dir, "einvoice_rows"))
+    return bronze_ops.pseudonymized_recipients(read_table(spark, tables_dir, "einvoice_rows"), id_salt(spark))
 
 
 def control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

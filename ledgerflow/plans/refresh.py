@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ledgerflow import __version__, preset
 from ledgerflow.operators import checks, dimensions, facts, silver, storage
 from ledgerflow.operators.bronze import bronze_history
-from ledgerflow.session import storage_root
-from ledgerflow.sources.tables import TABLE_SCHEMAS, ExportTables, read_export_tables
+from ledgerflow.session import id_salt, storage_root
+from ledgerflow.sources.tables import MODEL_TABLES, ExportTables, read_export_tables
 
 log = logging.getLogger(__name__)
 
@@ -156,7 +156,7 @@ def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
-    for name in TABLE_SCHEMAS:
+    for name in MODEL_TABLES:
         path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
         if not fs.exists(path):
@@ -179,5 +179,7 @@ def refresh_all_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
     target = f"{storage_root(spark)}/ledgerflow/refresh-{key}"
-    fingerprint = input_fingerprint(spark, tables_dir)
-    return refresh_all_models(spark, read_export_tables(spark, tables_dir), target, fingerprint)
+    salt = id_salt(spark)
+    # Another salt gives other ids, so it must not reuse steps.
+    fingerprint = f"{input_fingerprint(spark, tables_dir)}|{hashlib.sha256(salt.encode()).hexdigest()[:12]}"
+    return refresh_all_models(spark, read_export_tables(spark, tables_dir), target, fingerprint, salt)

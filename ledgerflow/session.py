@@ -7,6 +7,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from ledgerflow import preset
+
+SALT_SETTING = "spark.ledgerflow.secret.salt"
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -54,6 +58,15 @@ def storage_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+def id_salt(spark: SparkSession) -> str:
+    """The secret with which personal ids and names are hashed, from the setting ``spark.ledgerflow.secret.salt``.
+
+    Without it the jobs use a public value, fit only for samples.  Spark hides
+    settings with "secret" in their name from its logs.
+    """
+    return spark.conf.get(SALT_SETTING, preset.DEFAULT_SALT)
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the storage root for one run of one job."""
     return f"{storage_root(spark)}/ledgerflow/{name}-{uuid.uuid4().hex[:12]}"

@@ -36,6 +36,9 @@ TABLE_SCHEMAS = {
     "payment_status": preset.PAYMENT_STATUS_SCHEMA,
 }
 
+# The tables that the models are made of.
+MODEL_TABLES = tuple(name for name in TABLE_SCHEMAS if name != "payment_status")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, stored as ``<folder>/<name>.parquet``, with its declared schema."""

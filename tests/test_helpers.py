@@ -51,3 +51,28 @@ def test_quality_report_sections_in_order(spark, data_root):
     months = [r["clave"] for r in rows if r["seccion"] == "meses"]
     assert months == sorted(months)
     assert {r["valor"] for r in rows if r["metrica"] == "columnas"} == {"32"}
+
+
+def test_quality_report_names_the_outliers(spark, data_root):
+    from ledgerflow.operators.profile import OUTLIER_COLUMNS, export_lines, quality_report, top_outliers
+    from ledgerflow.sources.tables import read_table
+
+    rows = read_table(spark, f"{data_root}/sf0.001", "einvoice_rows")
+    first = top_outliers(export_lines(rows)).filter("rank = 1").first()
+    shown = {r["metrica"]: r["valor"] for r in quality_report(rows).filter("seccion = 'atipicos_mayores' AND clave = '1'").collect()}
+    assert shown == {c: None if first[c] is None else str(first[c]) if c != "total" else shown["total"] for c in OUTLIER_COLUMNS}
+    assert float(shown["total"]) == float(first["total"])
+
+
+def test_jobs_hash_with_the_salt_of_the_session(spark, data_root):
+    from ledgerflow.plans import jobs
+    from ledgerflow.session import SALT_SETTING
+
+    folder = f"{data_root}/sf0.001"
+    public = set(map(tuple, jobs.pseudonymize(spark, folder).select("nit_receptor").filter("nit_receptor IS NOT NULL").distinct().collect()))
+    spark.conf.set(SALT_SETTING, "made up for the test")
+    try:
+        private = set(map(tuple, jobs.pseudonymize(spark, folder).select("nit_receptor").filter("nit_receptor IS NOT NULL").distinct().collect()))
+    finally:
+        spark.conf.unset(SALT_SETTING)
+    assert public and len(public) == len(private) and not public & private
