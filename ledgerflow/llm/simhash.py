@@ -3,7 +3,9 @@
 A document's fingerprint takes the majority of each bit over the hashes of its
 word shingles.  Two fingerprints at most ``max_bits`` apart are equal in at
 least two of ``max_bits`` + 2 blocks of bits, so fingerprints are dealt out by every
-pair of blocks and searched only among those that share the pair.
+pair of blocks and searched only among those that share the pair.  A large group
+is dealt out again by blocks of the bits still open in it, so that many near
+copies of one text are spread over many tasks.
 
 Within such a group, fingerprints are sorted by Gray rank, where neighbours
 differ in few bits, and built into a tree: a node holds the bits that all
@@ -21,7 +23,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
@@ -30,6 +32,8 @@ from ledgerflow.llm.tables import written
 BITS = 64
 SEED = 42
 _CHUNK = 1 << 16
+# Fingerprints searched together, at most; for 2 differing bits a group dealt out twice has 16 open bits and cannot be larger.
+LARGEST_GROUP = 1 << 16
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -142,14 +146,38 @@ def spanning_links(codes: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def fingerprint_links(codes: DataFrame, max_bits: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect the distinct, non-null ``simhash`` values at most ``max_bits`` apart."""
+def _masks(open_bits: int, blocks: int) -> list[int]:
+    """Masks for every pair of ``blocks`` equal parts of the open bits."""
+    places = [1 << i for i in range(BITS) if open_bits >> i & 1]
+    edges = [len(places) * i // blocks for i in range(blocks + 1)]
+    return [sum(a) + sum(b) for a, b in combinations([places[i:j] for i, j in zip(edges, edges[1:])], 2)]
+
+
+def _shares(masks: dict[int, int]) -> Column:
+    """The bits of ``simhash`` under each mask, as an array of ``pair`` (the key of the mask) and ``shared``."""
+    signed = {pair: int(np.uint64(mask).view(np.int64)) for pair, mask in masks.items()}
+    return F.array(*[F.struct(F.lit(pair).alias("pair"), F.col("simhash").bitwiseAND(F.lit(mask)).alias("shared")) for pair, mask in signed.items()])
+
+
+def _dealt(codes: DataFrame, max_bits: int, largest_group: int) -> DataFrame:
+    """``pair``, ``shared`` and ``simhash``: any two codes at most ``max_bits`` apart share a group."""
     blocks = max_bits + 2
-    edges = [BITS * i // blocks for i in range(blocks + 1)]
-    masks = [sum((1 << edges[i + 1]) - (1 << edges[i]) for i in pair) for pair in combinations(range(blocks), 2)]
-    signed = [int(np.uint64(mask).view(np.int64)) for mask in masks]
-    shares = [F.struct(F.lit(i).alias("pair"), F.col("simhash").bitwiseAND(F.lit(mask)).alias("shared")) for i, mask in enumerate(signed)]
-    dealt = codes.select("simhash", F.explode(F.array(*shares)).alias("share")).select("share.*", "simhash")
+    masks = dict(enumerate(_masks((1 << BITS) - 1, blocks)))
+    dealt = codes.select("simhash", F.explode(_shares(masks)).alias("share")).select("share.*", "simhash")
+    large = written(dealt.groupBy("pair", "shared").count().where(F.col("count") > largest_group).select("pair", "shared"), "large-groups")
+    finer = F.lit(None)
+    for pair, mask in masks.items():
+        within = {(pair + 1) * len(masks) + i: mask | more for i, more in enumerate(_masks(~mask, blocks))}
+        finer = F.when(F.col("pair") == pair, _shares(within)).otherwise(finer)
+    again = dealt.join(large, ["pair", "shared"], "left_semi").select("simhash", F.explode(finer).alias("share")).select("share.*", "simhash")
+    return dealt.join(large, ["pair", "shared"], "left_anti").unionByName(again)
+
+
+def fingerprint_links(codes: DataFrame, max_bits: int, largest_group: int = LARGEST_GROUP) -> DataFrame:
+    """Links (``a``, ``b``) that connect the distinct, non-null ``simhash`` values at most ``max_bits`` apart.
+
+    Groups of more than ``largest_group`` are dealt out a second time.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty((0, 3), np.int64)
@@ -170,7 +198,7 @@ def fingerprint_links(codes: DataFrame, max_bits: int) -> DataFrame:
             ends = np.array(links, np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
 
-    grouped = dealt.repartition("pair", "shared").sortWithinPartitions("pair", "shared")
+    grouped = _dealt(codes, max_bits, largest_group).repartition("pair", "shared").sortWithinPartitions("pair", "shared")
     return grouped.mapInArrow(search, "a long, b long")
 
 

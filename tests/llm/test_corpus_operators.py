@@ -53,6 +53,24 @@ def test_gray_index_finds_all_that_are_near():
         assert sorted(index.take(code, 3)) == sorted(x for x in codes if (x ^ code).bit_count() <= 3)
 
 
+def test_large_groups_are_dealt_out_again(spark):
+    draw = random.Random(8)
+    codes = [draw.getrandbits(64)]
+    while len(codes) < 200:
+        code = draw.choice(codes) if draw.random() < 0.9 else draw.getrandbits(64)
+        for _ in range(draw.choice((1, 2, 3))):
+            code ^= 1 << draw.randrange(64)
+        codes.append(code)
+    signed = spark.createDataFrame([(code - (code >> 63 << 64),) for code in {*codes}], "simhash long")
+
+    def groups(largest):
+        found = components.connected_components(simhash.fingerprint_links(signed, 2, largest)).collect()
+        return {row["node"]: row["component"] for row in found}
+
+    whole = groups(simhash.LARGEST_GROUP)
+    assert groups(3) == whole and len(whole) > 100
+
+
 def _repeats(texts: list[str | None], length: int) -> list[tuple[int, bytes]]:
     seen, results = set(), []
     for text in texts:
