@@ -18,7 +18,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
 import ahocorasick
@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.tables import written
+
 # Letters of other scripts, and digits and signs, that stand in for a Latin letter.
 HOMOGLYPHS = {
     "а": "a", "е": "e", "і": "i", "ј": "j", "о": "o", "р": "p", "с": "c", "ѕ": "s", "у": "y", "х": "x",
@@ -97,7 +99,14 @@ class LexiconMatcher:
             weight = max(stem, word if whole else 0.0)
             if weight > found.get(start, (0.0, 0))[0]:
                 found[start] = weight, end
-        return sum(weight for start, (weight, end) in found.items() if not any(a <= start and end <= b for a, b in excepted))
+        excepted.sort(reverse=True)
+        total, reach = 0.0, 0  # how far the exceptions begun so far go
+        for start in sorted(found):
+            while excepted and excepted[-1][0] <= start:
+                reach = max(reach, excepted.pop()[1])
+            weight, end = found[start]
+            total += weight if end > reach else 0.0
+        return total
 
     def density(self, text: str | None) -> float:
         """Weight normalised by length: divided by the square root of the number of words."""
@@ -153,8 +162,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col
     if not toxic_documents or not clean_documents:
         return Lexicon()
     weight = F.log((F.col("toxic") + 0.5) / (toxic_documents + 1)) - F.log((F.col("clean") + 0.5) / (clean_documents + 1))
-    frequencies = _document_frequencies(sample).withColumn("weight", weight).where(F.col("toxic") >= LEAST_DOCUMENTS)
-    rows = frequencies.where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "entry").limit(LARGEST_LEXICON).collect()
+    frequencies = written(_document_frequencies(sample), "word-frequencies").withColumn("weight", weight)
+    rows = frequencies.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("weight") >= LEAST_WEIGHT)).orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "entry").limit(LARGEST_LEXICON).collect()
     stems = {row["entry"]: row for row in rows if not row["entry"].endswith(".")}
     words = {row["entry"][:-1]: row["weight"] for row in rows if row["entry"].endswith(".")}
     # Of stems that start one another, the shortest that is no less telling stays.
@@ -163,8 +172,17 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col
         if not any(stem[:length] in kept for length in range(STEM_LENGTHS.start, len(stem))):
             kept[stem] = stems[stem]["weight"]
     words = {word: weight for word, weight in words.items() if not any(word[:length] in kept for length in STEM_LENGTHS)}
-    lexicon = Lexicon(words, kept)
-    return Lexicon(words, kept, lexicon.exceptions, _threshold(sample, lexicon))
+    lexicon = Lexicon(words, kept, _exceptions(frequencies, kept))
+    return replace(lexicon, threshold=_threshold(sample, lexicon))
+
+
+def _exceptions(frequencies: DataFrame, stems: dict[str, float]) -> frozenset[str]:
+    """Words that start with a toxic stem but are at least as common in clean documents of the bounded sample."""
+    extends = F.lit(False)
+    for length in STEM_LENGTHS:
+        extends |= F.substring("entry", 1, length).isin([stem for stem in stems if len(stem) == length])
+    clean = frequencies.where(F.endswith("entry", F.lit(".")) & (F.col("clean") >= LEAST_DOCUMENTS) & (F.col("weight") <= 0))
+    return frozenset(row["entry"][:-1] for row in clean.where(extends).select("entry").collect())
 
 
 def _threshold(sample: DataFrame, lexicon: Lexicon) -> float:

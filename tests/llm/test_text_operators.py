@@ -77,6 +77,17 @@ def test_lexicon_is_learned_from_labels(spark):
     assert toxicity.learn_lexicon(docs, labels.limit(0), F.lit(True)) == toxicity.Lexicon()
 
 
+def test_clean_words_with_a_toxic_start_are_exceptions(spark):
+    # Made-up words for the test.
+    toxic = [f"plain words {form} here" for form in ("zzwarker", "zzwarkish", "zzwarking", "zzwarks")] * 10
+    clean = ["plain words here"] * 190 + ["plain words zzwarkfish here"] * 8
+    docs = spark.createDataFrame(list(enumerate(toxic + clean)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < len(toxic)).cast("int").alias("toxic"))
+    lexicon = toxicity.learn_lexicon(docs, labels, F.lit(True))
+    assert lexicon.exceptions == {"zzwarkfish"}
+    assert toxicity.LexiconMatcher(lexicon).density("zzwarkfish") == 0 < toxicity.LexiconMatcher(lexicon).density("zzwarkest")
+
+
 def test_fingerprints_follow_edits():
     text = " ".join(f"word{i * i % 9973}" for i in range(900))
     changed = text[:3000] + "EDIT" + text[3000:]
