@@ -166,10 +166,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col
     rows = frequencies.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("weight") >= LEAST_WEIGHT)).orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "entry").limit(LARGEST_LEXICON).collect()
     stems = {row["entry"]: row for row in rows if not row["entry"].endswith(".")}
     words = {row["entry"][:-1]: row["weight"] for row in rows if row["entry"].endswith(".")}
-    # Of stems that start one another, the shortest that is no less telling stays.
+    # Of stems that start one another one stays: the shortest, or a longer one found in as many toxic documents.
     kept: dict[str, float] = {}
     for stem in sorted(stems, key=len):
-        if not any(stem[:length] in kept for length in range(STEM_LENGTHS.start, len(stem))):
+        shorter = next((stem[:length] for length in range(STEM_LENGTHS.start, len(stem)) if stem[:length] in kept), None)
+        if shorter is None or stems[shorter]["toxic"] == stems[stem]["toxic"]:
+            kept.pop(shorter, None)
             kept[stem] = stems[stem]["weight"]
     words = {word: weight for word, weight in words.items() if not any(word[:length] in kept for length in STEM_LENGTHS)}
     lexicon = Lexicon(words, kept, _exceptions(frequencies, kept))
