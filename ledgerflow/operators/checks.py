@@ -88,19 +88,33 @@ def _grouped(rules):
     return by_model
 
 
-def check_not_null(models: Mapping[str, DataFrame], rules=NOT_NULL_RULES) -> DataFrame:
-    """Null count of each declared not-null column; one scan per model."""
+def _row_rules(models: Mapping[str, DataFrame], not_null, accepted_values) -> DataFrame:
+    """Failures of the rules that look at one row at a time.
+
+    All rules of a model are counted into one row, which is then unfolded, so
+    that each model is scanned once.
+    """
     parts = []
-    for model, model_rules in _grouped(rules).items():
-        df = models[model]
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"r{i}") for i, (_, c) in enumerate(model_rules)])
-        for i, (_, column) in enumerate(model_rules):
-            parts.append(counts.select(
-                F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.col(f"r{i}").cast("long").alias("failures")
+    for model, rules in _grouped([*((model, column, None) for model, column in not_null), *accepted_values]).items():
+        results = []
+        for _, column, allowed in rules:
+            value = F.col(column)
+            fails = value.isNull() if allowed is None else value.isNotNull() & ~value.cast("string").isin(list(allowed))
+            results.append(F.struct(
+                F.lit("not_null" if allowed is None else "accepted_values").alias("check"),
+                F.lit(model).alias("model"), F.lit(column).alias("column_name"),
+                (F.lit(None).cast("array<string>") if allowed is None else F.array(*map(F.lit, allowed))).alias("allowed"),
+                F.count_if(fails).cast("long").alias("failures"),
             ))
+        parts.append(models[model].agg(F.array(*results).alias("results")).select(F.inline("results")))
     return _union(parts)
 
 
+def check_not_null(models: Mapping[str, DataFrame], rules=NOT_NULL_RULES) -> DataFrame:
+    """Null count of each declared not-null column; one scan per model."""
+    return _row_rules(models, rules, ()).select("model", "column_name", "failures")
+
+
 def check_unique(models: Mapping[str, DataFrame], rules=UNIQUE_RULES) -> DataFrame:
     """Number of distinct non-null values occurring in more than one row."""
     parts = []
@@ -118,29 +132,20 @@ def check_unique(models: Mapping[str, DataFrame], rules=UNIQUE_RULES) -> DataFra
 
 def check_accepted_values(models: Mapping[str, DataFrame], rules=ACCEPTED_VALUES_RULES) -> DataFrame:
     """Rows whose non-null value, as text, lies outside the allowed list; one scan per model."""
-    parts = []
-    for model, model_rules in _grouped(rules).items():
-        df = models[model]
-        counts = df.agg(*[
-            F.count_if(F.col(c).isNotNull() & ~F.col(c).cast("string").isin(list(values))).alias(f"r{i}")
-            for i, (_, c, values) in enumerate(model_rules)
-        ])
-        for i, (_, column, values) in enumerate(model_rules):
-            parts.append(counts.select(
-                F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                F.array(*[F.lit(v) for v in values]).alias("allowed"),
-                F.col(f"r{i}").cast("long").alias("failures"),
-            ))
-    return _union(parts)
+    return _row_rules(models, (), rules).select("model", "column_name", "allowed", "failures")
 
 
 def check_relationships(models: Mapping[str, DataFrame], rules=RELATIONSHIP_RULES) -> DataFrame:
-    """Child rows whose non-null key matches no parent value (an anti join per rule)."""
+    """Child rows whose non-null key matches no parent value.
+
+    Rows are counted per key before the anti join, so a key held by a large
+    share of the rows joins as one.
+    """
     parts = []
     for model, column, parent, parent_column in rules:
-        keys = models[parent].select(F.col(parent_column).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
-        child = models[model].select(F.col(column).alias("_key")).filter(F.col("_key").isNotNull())
-        orphans = child.join(keys, "_key", "left_anti").agg(F.count(F.lit(1)).alias("failures"))
+        keys = models[parent].select(F.col(parent_column).alias("_key"))
+        child = models[model].filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("n"))
+        orphans = child.join(keys, "_key", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
         parts.append(orphans.select(
             F.lit(model).alias("model"), F.lit(column).alias("column_name"),
             F.lit(parent).alias("other_model"), F.lit(parent_column).alias("other_column"),
@@ -151,16 +156,20 @@ def check_relationships(models: Mapping[str, DataFrame], rules=RELATIONSHIP_RULE
 
 def run_checks(models: Mapping[str, DataFrame]) -> DataFrame:
     """All declared assertions as one table: check kind, rule and failures."""
-    none = F.lit(None).cast("string")
-    no_list = F.lit(None).cast(T.ArrayType(T.StringType()))
-    parts = [
-        check_not_null(models).select(F.lit("not_null").alias("check"), "model", "column_name",
-                                      none.alias("other_model"), none.alias("other_column"), no_list.alias("allowed"), "failures"),
-        check_unique(models).select(F.lit("unique").alias("check"), "model", "column_name",
-                                    none.alias("other_model"), none.alias("other_column"), no_list.alias("allowed"), "failures"),
-        check_accepted_values(models).select(F.lit("accepted_values").alias("check"), "model", "column_name",
-                                             none.alias("other_model"), none.alias("other_column"), "allowed", "failures"),
-        check_relationships(models).select(F.lit("relationships").alias("check"), "model", "column_name",
-                                           "other_model", "other_column", no_list.alias("allowed"), "failures"),
-    ]
-    return _union(parts)
+    checked = (
+        _row_rules(models, NOT_NULL_RULES, ACCEPTED_VALUES_RULES)
+        .unionByName(check_unique(models).withColumn("check", F.lit("unique")), allowMissingColumns=True)
+        .unionByName(check_relationships(models).withColumn("check", F.lit("relationships")), allowMissingColumns=True)
+    )
+    return checked.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in RUN_CHECKS_SCHEMA])
+
+
+def models_of(*rule_sets) -> set[str]:
+    """The models that rules name, as child or as parent."""
+    return {rule[0] for rules in rule_sets for rule in rules} | {rule[2] for rules in rule_sets for rule in rules if len(rule) == 4}
+
+
+def columns_of(model: str) -> list[str]:
+    """The columns of a model that any declared rule reads."""
+    own = {rule[1] for rules in (NOT_NULL_RULES, UNIQUE_RULES, ACCEPTED_VALUES_RULES, RELATIONSHIP_RULES) for rule in rules if rule[0] == model}
+    return sorted(own | {rule[3] for rule in RELATIONSHIP_RULES if rule[2] == model})

@@ -31,9 +31,9 @@ def _lazy_models(spark: SparkSession, tables_dir: str) -> InvoiceModels:
     return InvoiceModels(read_export_tables(spark, tables_dir), id_salt(spark))
 
 
-def _checked_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Every model written once, since the data checks read each of them many times."""
-    return _models(spark, tables_dir, written=InvoiceModels.ALL_MODELS).by_model_name()
+def _checked_models(spark: SparkSession, tables_dir: str, *rule_sets) -> dict[str, DataFrame]:
+    """The models that the rules name; those that feed others are written once."""
+    return _models(spark, tables_dir, written=InvoiceModels.ALL_MODELS).by_model_name(checks.models_of(*rule_sets))
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,27 +367,32 @@ def balance_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts of every column declared not null."""
-    return checks.check_not_null(_checked_models(spark, tables_dir))
+    return checks.check_not_null(_checked_models(spark, tables_dir, checks.NOT_NULL_RULES))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated values of every column declared unique."""
-    return checks.check_unique(_checked_models(spark, tables_dir))
+    return checks.check_unique(_checked_models(spark, tables_dir, checks.UNIQUE_RULES))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values outside every declared list of allowed values."""
-    return checks.check_accepted_values(_checked_models(spark, tables_dir))
+    return checks.check_accepted_values(_checked_models(spark, tables_dir, checks.ACCEPTED_VALUES_RULES))
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Child keys without a parent row, per declared relationship."""
-    return checks.check_relationships(_checked_models(spark, tables_dir))
+    return checks.check_relationships(_checked_models(spark, tables_dir, checks.RELATIONSHIP_RULES))
 
 
 def run_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 50 declared data assertions with their failures."""
-    return checks.run_checks(_checked_models(spark, tables_dir))
+    models = _models(spark, tables_dir, written=InvoiceModels.ALL_MODELS).by_model_name()
+    # Two checks read the wide report, so the few columns they need are written once.
+    location = fresh_folder(spark, "checked-report")
+    models["rpt_documentos"].select(checks.columns_of("rpt_documentos")).write.parquet(location)
+    models["rpt_documentos"] = spark.read.parquet(location)
+    return checks.run_checks(models)
 
 
 # Profile --------------------------------------------------------------------------------

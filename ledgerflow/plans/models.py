@@ -10,6 +10,7 @@ the whole lineage back to the raw export.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -110,19 +111,20 @@ class InvoiceModels:
         "fct_nomina_mensual",
     )
 
-    def by_model_name(self) -> dict[str, DataFrame]:
-        """Models and lookups under the table names that the data checks use."""
-        return {
-            "slv_documentos": self.silver,
-            "slv_documentos_clasificados": self.classified,
-            "dim_fecha": self.calendar,
-            "dim_tercero": self.counterparties,
-            "dim_categoria": self.categories,
-            "fct_documentos": self.facts,
-            "fct_nomina_mensual": self.payroll,
-            "rpt_documentos": self.report,
-            "rpt_balance_mensual": self.balance,
-            "categoria_documento": self.tables.categories,
-            "categoria_etiqueta": self.tables.labels,
-            "forma_pago": self.tables.payment_terms,
+    def by_model_name(self, names: Collection[str] | None = None) -> dict[str, DataFrame]:
+        """Models and lookups under the table names that the data checks use: all, or only ``names``."""
+        sources = {
+            "slv_documentos": lambda: self.silver,
+            "slv_documentos_clasificados": lambda: self.classified,
+            "dim_fecha": lambda: self.calendar,
+            "dim_tercero": lambda: self.counterparties,
+            "dim_categoria": lambda: self.categories,
+            "fct_documentos": lambda: self.facts,
+            "fct_nomina_mensual": lambda: self.payroll,
+            "rpt_documentos": lambda: self.report,
+            "rpt_balance_mensual": lambda: self.balance,
+            "categoria_documento": lambda: self.tables.categories,
+            "categoria_etiqueta": lambda: self.tables.labels,
+            "forma_pago": lambda: self.tables.payment_terms,
         }
+        return {name: source() for name, source in sources.items() if names is None or name in names}

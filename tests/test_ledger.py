@@ -13,8 +13,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import checks
 from ledgerflow.operators.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
-from ledgerflow.operators.checks import run_checks
+from ledgerflow.operators.checks import check_relationships, run_checks
 from ledgerflow.plans.models import InvoiceModels
 from ledgerflow.sources.tables import ExportTables, read_table
 
@@ -136,3 +137,24 @@ def test_exactly_two_assertions_fail(models):
         ("not_null", "rpt_documentos", "estado_cliente"),
         ("not_null", "slv_documentos_clasificados", "categoria"),
     ]
+
+
+def test_row_rules_scan_each_model_once(spark, tmp_path):
+    checked = {}
+    for model in {rule[0] for rule in (*checks.NOT_NULL_RULES, *checks.ACCEPTED_VALUES_RULES)}:
+        columns = checks.columns_of(model)
+        location = str(tmp_path / model)
+        spark.createDataFrame([("x",) * len(columns)], columns).write.parquet(location)
+        checked[model] = spark.read.parquet(location)
+    for found, rules in ((checks.check_not_null(checked), checks.NOT_NULL_RULES), (checks.check_accepted_values(checked), checks.ACCEPTED_VALUES_RULES)):
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("FileScan parquet") == len({rule[0] for rule in rules})
+        assert found.count() == len(rules)
+
+
+def test_orphans_are_counted_by_row(spark):
+    child = spark.createDataFrame([("a",), ("b",), ("b",), (None,), ("c",)], "k string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,)], "p string")
+    models = {"child": child, "parent": parent}
+    assert check_relationships(models, [("child", "k", "parent", "p")]).first()["failures"] == 3
+    assert check_relationships(models, [("parent", "p", "parent", "p")]).first()["failures"] == 0
