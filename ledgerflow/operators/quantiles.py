@@ -1,11 +1,11 @@
 """Exact and approximate quantiles that never gather a whole column in one task.
 
 ``F.percentile`` is exact but keeps every distinct value of a group in one
-aggregation buffer.  The exact quantiles here are found in three distributed
-passes instead: a count, an approximate quantile sketch (merged map-side)
-that brackets each wanted order statistic within a rank window of about
-4/accuracy of the rows, and a pass that counts the rows below the bracket
-and ranks only the values inside it.  Only a few scalars reach the driver.
+aggregation buffer.  The exact quantiles here narrow the column down instead:
+an approximate quantile sketch brackets the wanted order statistics, the values
+below and at the bracket's ends are counted, and the search goes on strictly
+inside it until few enough values are left to rank.  Only a few scalars reach
+the driver.
 """
 
 from __future__ import annotations
@@ -15,40 +15,48 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative rank error of the bracketing sketch.  Up to this many values the
-# bracket is the whole column, which is then small enough to rank directly.
-DEFAULT_ACCURACY = 100_000
+# The sketch's rank error is one in so many; a small sketch is cheap to merge from many tasks.
+DEFAULT_ACCURACY = 10_000
+# Values that are ranked in one task, at most.
+LARGEST_RANKED = 100_000
 
 
-def _order_statistics(values: DataFrame, ranks: list[int], lo: float | None, hi: float | None) -> dict[int, float] | None:
-    """Values at the given 1-based ranks, searching only [lo, hi]; None if the bracket misses one."""
-    inside = F.lit(True)
-    if lo is not None:
-        inside = inside & (F.col("v") >= F.lit(lo))
-    if hi is not None:
-        inside = inside & (F.col("v") <= F.lit(hi))
-    below = 0
-    if lo is not None:
-        below = values.agg(F.count_if(F.col("v") < F.lit(lo))).first()[0]
-    needed = [r - below for r in ranks]
-    if min(needed) < 1:
-        return None
-    counts = values.filter(inside).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+def _ranked(values: DataFrame, ranks: set[int]) -> dict[int, float]:
+    """Values at 1-based ranks, by ranking all distinct values."""
     running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cumulative = counts.withColumn("cum", F.sum("c").over(running))
-    hit = F.lit(False)
-    for k in needed:
-        hit = hit | ((F.col("cum") >= k) & (F.col("cum") - F.col("c") < k))
-    rows = cumulative.filter(hit).select("v", "c", "cum").collect()
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c")).withColumn("upto", F.sum("c").over(running))
+    wanted = F.array(*[F.lit(rank).cast("long") for rank in sorted(ranks)])
+    hits = counts.select("v", F.filter(wanted, lambda r: (r <= F.col("upto")) & (r > F.col("upto") - F.col("c"))).alias("ranks"))
+    return {rank: row["v"] for row in hits.where(F.size("ranks") > 0).collect() for rank in row["ranks"]}
+
+
+def _values_at(values: DataFrame, count: int, ranks: set[int], accuracy: int, largest_ranked: int) -> dict[int, float]:
+    """Values at 1-based ranks that lie next to each other."""
     found: dict[int, float] = {}
-    for rank, k in zip(ranks, needed):
-        for row in rows:
-            if row["cum"] >= k and row["cum"] - row["c"] < k:
-                found[rank] = row["v"]
-    return found if len(found) == len(set(ranks)) else None
+    below, margin = 0, 2 / accuracy
+    v = F.col("v")
+    while ranks and count > largest_ranked:
+        first, last = min(ranks) - below, max(ranks) - below
+        ends = [max(0.0, first / count - margin), min(1.0, last / count + margin)]
+        lo, hi = values.agg(F.percentile_approx("v", ends, accuracy)).first()[0]
+        less, at_lo, between, upto_hi = values.agg(
+            F.count_if(v < lo), F.count_if(v == lo), F.count_if((v > lo) & (v < hi)), F.count_if(v <= hi)
+        ).first()
+        if first <= less or last > upto_hi:
+            margin *= 4  # the bracket missed; the widest one goes from the smallest value to the largest
+            continue
+        found |= {rank: lo for rank in ranks if rank - below <= less + at_lo}
+        found |= {rank: hi for rank in ranks if rank - below > less + at_lo + between}
+        ranks = ranks - found.keys()
+        values, count, below, margin = values.where((v > lo) & (v < hi)), between, below + less + at_lo, 2 / accuracy
+    if ranks:
+        found |= {rank + below: value for rank, value in _ranked(values, {rank - below for rank in ranks}).items()}
+    return found
 
 
-def exact_quantiles(df: DataFrame, column: str, probabilities: list[float], accuracy: int = DEFAULT_ACCURACY) -> list[float | None]:
+def exact_quantiles(
+    df: DataFrame, column: str, probabilities: list[float], accuracy: int = DEFAULT_ACCURACY, largest_ranked: int = LARGEST_RANKED
+) -> list[float | None]:
     """Quantiles with linear interpolation between order statistics at position (n - 1) * p.
 
     Nulls and NaN are ignored; every result is None when there is no value.  For
@@ -58,27 +66,13 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: list[float], accu
     n = values.count()
     if n == 0:
         return [None] * len(probabilities)
-    plan = []
-    for p in probabilities:
-        h = (n - 1) * p
-        base = math.floor(h)
-        plan.append((base + 1, min(base + 2, n), h - base))
-    brackets: dict[float, tuple[float | None, float | None]] = {p: (None, None) for p in probabilities}
-    if n > accuracy:
-        eps = 1.0 / accuracy
-        wanted = []
-        for r1, r2, _ in plan:
-            wanted += [max(0.0, r1 / n - 2 * eps), min(1.0, r2 / n + 2 * eps)]
-        approx = values.agg(F.percentile_approx("v", wanted, accuracy)).first()[0]
-        brackets = {p: (approx[2 * i], approx[2 * i + 1]) for i, p in enumerate(probabilities)}
     results: list[float | None] = []
-    for p, (r1, r2, frac) in zip(probabilities, plan):
-        lo, hi = brackets[p]
-        stats = _order_statistics(values, [r1, r2], lo, hi)
-        if stats is None:
-            stats = _order_statistics(values, [r1, r2], None, None)
-        low, high = stats[r1], stats[r2]
-        results.append(low + frac * (high - low))
+    for p in probabilities:
+        position = (n - 1) * p
+        rank = math.floor(position) + 1
+        following = min(rank + 1, n)
+        at = _values_at(values, n, {rank, following}, accuracy, largest_ranked)
+        results.append(at[rank] + (position - math.floor(position)) * (at[following] - at[rank]))
     return results
 
 
