@@ -4,8 +4,9 @@ The subtrees of a page's elements are hashed and counted per host.  A subtree
 that recurs on several pages of a host is part of its template and is deleted.
 What is never article text goes too: scripts, styles, menus, forms, and
 elements whose class, id or role names them as adverts, notices, comments and
-the like.  If a page marks its article, only the text inside counts, and
-recurring elements inside are left alone.
+the like.  An element marked as the article protects what is around and inside
+it from removal as template.  Where a host has too few pages to show a
+template, only the text inside the article counts, if a page marks one.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.tables import written
+
 RECURRING_PAGES = 3
+_WHOLE_PAGE = 0  # counted among the subtrees, so that its count is that of the host's pages
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -98,9 +102,10 @@ class Page:
         free = [(a, b) for a, b in self.containers if not any(a < end and start < b for start, end in self.articles)]
         return {(a, b): xxhash.xxh64_intdigest(self.source[a:b].encode("utf-8")) for a, b in free}
 
-    def text(self, recurring: set[int]) -> str:
+    def text(self, recurring: set[int] | None) -> str:
+        """The text without the ``recurring`` subtrees; if these are not known (None), only that of the article, if one is marked."""
         gone = _joined(self.removed + [span for span, found in self.subtrees().items() if found in recurring] if recurring else self.removed)
-        kept = _joined(self.articles)
+        kept = _joined(self.articles) if recurring is None else []
         return " ".join("".join(text if not _inside(gone, at) and (not kept or _inside(kept, at)) else " " if text == " " else "" for at, text in self.pieces).split())
 
 
@@ -124,13 +129,16 @@ def _signed(value: int) -> int:
 
 
 def template_subtrees(pages: DataFrame, recurring_pages: int = RECURRING_PAGES) -> DataFrame:
-    """Per page the hashes of its subtrees that recur on its host: ``page_id`` and ``recurring``."""
+    """Per page the hashes of its subtrees that recur on its host: ``page_id`` and ``recurring``.
+
+    Pages of a host with fewer than ``recurring_pages`` pages are left out.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, found = [], []
             for i, source in enumerate(batch.column(1)):
-                subtrees = {*Page(source.as_py() or "").subtrees().values()}
+                subtrees = {_WHOLE_PAGE, *Page(source.as_py() or "").subtrees().values()}
                 keys += [i] * len(subtrees)
                 found += map(_signed, subtrees)
             rows = pa.array(keys, pa.int64())
@@ -138,7 +146,7 @@ def template_subtrees(pages: DataFrame, recurring_pages: int = RECURRING_PAGES)
 
     kind = pages.schema["page_id"].dataType.simpleString()
     host = F.xxhash64(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)))
-    rows = pages.select("page_id", "html", host.alias("host")).mapInArrow(find, f"page_id {kind}, host long, subtree long")
+    rows = written(pages.select("page_id", "html", host.alias("host")).mapInArrow(find, f"page_id {kind}, host long, subtree long"), "subtrees")
     often = rows.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= recurring_pages)
     return rows.join(often, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("recurring"))
 
@@ -148,8 +156,8 @@ def extract_main_text(pages: DataFrame, recurring_pages: int = RECURRING_PAGES)
 
     Character references are decoded, white space in a block becomes one space,
     and blocks are joined by one.  A null or empty page has an empty text; a
-    null or malformed url counts as one host; a page without an id keeps what
-    recurs.  Repeated rows are returned each.
+    null or malformed url counts as one host; a page without an id is treated
+    like the only one of its host.  Repeated rows are returned each.
     """
     templates = template_subtrees(pages, recurring_pages)
 
@@ -157,7 +165,7 @@ def extract_main_text(pages: DataFrame, recurring_pages: int = RECURRING_PAGES)
         for batch in batches:
             texts = []
             for source, recurring in zip(batch.column(2), batch.column(3)):
-                known = {value % (1 << 64) for value in recurring.as_py() or ()}
+                known = {value.as_py() % (1 << 64) for value in recurring} if recurring.is_valid else None
                 texts.append(Page(source.as_py() or "").text(known))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 

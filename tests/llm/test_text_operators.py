@@ -131,3 +131,9 @@ def test_site_template_goes(spark):
     rows = [(i, "https://a.example/x", page(body)) for i, body in enumerate(bodies)] + [(3, None, None), (4, "https://b.example", page("<article><h1>H</h1>t</article>aside")), (4, "u", "")]
     texts = sorted((row["page_id"], row["text"]) for row in templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())
     assert texts == [(0, "One & two Three"), (1, "Four five"), (2, "Six"), (3, ""), (4, ""), (4, "H t")]
+
+
+def test_text_beside_an_article_stays_unless_it_recurs(spark):
+    rows = [(i, "https://a.example/x", f"<body><div>Our shop</div><article>Card {i}</article><p>Story {i}</p><section>Call us</section></body>") for i in range(4)]
+    texts = templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(row["text"] for row in texts) == [f"Card {i} Story {i}" for i in range(4)]
