@@ -1,7 +1,8 @@
 """Main text of web pages, by removing the template of their site.
 
 The subtrees of a page's elements are hashed and counted per host.  A subtree
-that recurs on several pages of a host is part of its template and is deleted.
+that recurs on enough different pages of a host is part of its template and is
+deleted; copies of a page count once.
 What is never article text goes too: scripts, styles, menus, forms, and
 elements whose class, id or role names them as adverts, notices, comments and
 the like.  An element marked as the article protects what is around and inside
@@ -23,7 +24,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import written
 
+# A template is on at least so many different pages of a host, and on this share of them: on a large
+# host, a table or quotation can be on a few pages and still be their text.
 RECURRING_PAGES = 3
+RECURRING_SHARE = 0.01
 _WHOLE_PAGE = 0  # counted among the subtrees, so that its count is that of the host's pages
 
 _TOKEN = re.compile(
@@ -128,10 +132,11 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def template_subtrees(pages: DataFrame, recurring_pages: int = RECURRING_PAGES) -> DataFrame:
+def template_subtrees(pages: DataFrame, recurring_pages: int = RECURRING_PAGES, recurring_share: float = RECURRING_SHARE) -> DataFrame:
     """Per page the hashes of its subtrees that recur on its host: ``page_id`` and ``recurring``.
 
-    Pages of a host with fewer than ``recurring_pages`` pages are left out.
+    Pages with equal html are one.  Left out are pages of a host with fewer than
+    ``recurring_pages`` different ones, and those whose url names no host.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,24 +147,28 @@ def template_subtrees(pages: DataFrame, recurring_pages: int = RECURRING_PAGES)
                 keys += [i] * len(subtrees)
                 found += map(_signed, subtrees)
             rows = pa.array(keys, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(2).take(rows), pa.array(found, pa.int64())], names=["page_id", "host", "subtree"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(2).take(rows), batch.column(3).take(rows), pa.array(found, pa.int64())], names=["page_id", "host", "content", "subtree"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    host = F.xxhash64(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)))
-    rows = written(pages.select("page_id", "html", host.alias("host")).mapInArrow(find, f"page_id {kind}, host long, subtree long"), "subtrees")
-    often = rows.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= recurring_pages)
+    host = F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1))
+    hosted = pages.where(host != "").select("page_id", "html", F.xxhash64(host).alias("host"), F.xxhash64("html").alias("content"))
+    rows = written(hosted.mapInArrow(find, f"page_id {kind}, host long, content long, subtree long"), "subtrees")
+    counts = rows.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= recurring_pages)
+    counts = written(counts, "subtree-counts")
+    hosts = counts.where(F.col("subtree") == _WHOLE_PAGE).select("host", F.col("pages").alias("host_pages"))
+    often = counts.join(hosts, "host").where(F.col("pages") >= recurring_share * F.col("host_pages")).select("host", "subtree")
     return rows.join(often, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("recurring"))
 
 
-def extract_main_text(pages: DataFrame, recurring_pages: int = RECURRING_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, recurring_pages: int = RECURRING_PAGES, recurring_share: float = RECURRING_SHARE) -> DataFrame:
     """The main text of every page: ``page_id``, ``url`` and ``text``.
 
     Character references are decoded, white space in a block becomes one space,
     and blocks are joined by one.  A null or empty page has an empty text; a
-    null or malformed url counts as one host; a page without an id is treated
-    like the only one of its host.  Repeated rows are returned each.
+    page without an id, or whose url is null or malformed, is treated like the
+    only one of its host.  Repeated rows are returned each.
     """
-    templates = template_subtrees(pages, recurring_pages)
+    templates = template_subtrees(pages, recurring_pages, recurring_share)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -137,3 +137,11 @@ def test_text_beside_an_article_stays_unless_it_recurs(spark):
     rows = [(i, "https://a.example/x", f"<body><div>Our shop</div><article>Card {i}</article><p>Story {i}</p><section>Call us</section></body>") for i in range(4)]
     texts = templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert sorted(row["text"] for row in texts) == [f"Card {i} Story {i}" for i in range(4)]
+
+
+def test_copies_and_rare_elements_are_no_template(spark):
+    copies = [(i, f"https://a.example/?from={i}", "<div>A story</div>") for i in range(4)] + [(i, None, f"<div>No address</div>{i}") for i in range(4, 8)]
+    large = [(i, "https://b.example/", f"<div>Our shop</div><p>{i}</p>" + "<table><td>Sizes</table>" * (i < 104)) for i in range(100, 600)]
+    texts = templates.extract_main_text(spark.createDataFrame(copies + large, "page_id long, url string, html string")).collect()
+    expected = {i: "A story" if i < 4 else f"No address {i}" for i in range(8)} | {i: f"{i} Sizes" if i < 104 else str(i) for i in range(100, 600)}
+    assert {row["page_id"]: row["text"] for row in texts} == expected
