@@ -3,8 +3,9 @@
 A rolling hash over a few bytes decides where a text is cut: wherever it hits
 a value given by the block size.  Each piece becomes one character of the
 fingerprint, so an edit changes only the characters near it.  The block size
-grows with the text, and a fingerprint holds the signatures of two sizes, each
-the double of the other, so that texts of different lengths can be compared.
+grows with the text, and is halved while that gives too few pieces, as in a text
+that repeats itself.  A fingerprint holds the signatures of two sizes, one the
+double of the other, so that texts of different lengths can be compared.
 Likeness is one minus the edit distance of signatures with the same block size,
 relative to their length.
 """
@@ -12,6 +13,7 @@ relative to their length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -36,19 +38,32 @@ def fingerprint(text: str | None) -> str:
         return f"{block}::"
     rolling = RollingHash(content)
     triggers = rolling.of_all(WINDOW) if len(content) >= WINDOW else np.empty(0, np.uint64)
-    signatures = []
-    for size in (block, 2 * block):
+
+    def signature(size: int) -> str:
         ends = np.flatnonzero(triggers % np.uint64(size) == 0) + WINDOW
         bounds = np.unique(np.r_[0, ends, len(content)])
         pieces = rolling.of(bounds[:-1], bounds[1:])
-        signatures.append(ALPHABET[pieces >> np.uint64(58)].tobytes().decode())
-    return ":".join([str(block), *signatures])
+        return ALPHABET[pieces >> np.uint64(58)].tobytes().decode()
+
+    first, second = signature(block), signature(2 * block)
+    while len(first) < PIECES // 2 and block > SMALLEST_BLOCK:
+        block //= 2
+        first, second = signature(block), first
+    return f"{block}:{first}:{second}"
 
 
 def edit_distance(a: str, b: str) -> int:
-    """Least number of insertions, deletions and substitutions, by bit-parallel columns."""
-    if not a:
-        return len(b)
+    """Least number of insertions, deletions and substitutions, by bit-parallel columns.
+
+    A common start and end are left out first: the signature of a text that
+    repeats itself can be almost as long as the text.
+    """
+    start = len(commonprefix([a, b]))
+    a, b = a[start:], b[start:]
+    end = len(commonprefix([a[::-1], b[::-1]]))
+    b, a = sorted((a[: len(a) - end], b[: len(b) - end]), key=len)
+    if not b or set(a).isdisjoint(b):
+        return len(a)
     places: dict[str, int] = {}
     for i, character in enumerate(a):
         places[character] = places.get(character, 0) | 1 << i

@@ -98,6 +98,14 @@ def test_fingerprints_follow_edits():
     assert piecewise.fingerprint(None) == piecewise.fingerprint("")
 
 
+def test_texts_of_one_repeated_line_have_full_fingerprints():
+    text, other = "The same line again and again.\n" * 800, "Another line, as often as that.\n" * 800
+    own = piecewise.fingerprint(text)
+    assert len(own.split(":")[1]) >= piecewise.PIECES / 2
+    assert 0.8 < piecewise.likeness(own, piecewise.fingerprint(text[:9000] + "EDIT" + text[9000:])) < 1
+    assert piecewise.likeness(own, piecewise.fingerprint(other)) < 0.4
+
+
 def test_edit_distance_equals_the_table():
     def table(a, b):
         row = list(range(len(b) + 1))
