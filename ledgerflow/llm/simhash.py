@@ -219,9 +219,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that name their group: one of each, with all columns.
+    """One document of each group, the one with the smallest id, with all columns.
 
-    Rows that repeat an id are the same document; one of them stays.
+    Rows that share both id and text are the same document; one of them stays.
+    Rows that share only the id, or have none, are documents of their own; a
+    row without an id stays only if no other in its group has one.
     """
-    kept = near_duplicates(docs, shingle_words, max_bits, id_column, text_column).where(F.col(id_column).eqNullSafe(F.col("component_id")))
-    return docs.join(kept.select(id_column).distinct(), id_column, "left_semi").dropDuplicates([id_column])
+    id_, text = F.col(id_column), F.col(text_column)
+    keyed = docs.withColumn("document_key", F.struct(id_.isNull().alias("unnamed"), id_.alias("id"), F.md5(text.cast("binary")).alias("text")))
+    kept = near_duplicates(keyed, shingle_words, max_bits, "document_key", text_column).where(F.col("document_key") == F.col("component_id"))
+    return keyed.join(kept.select("document_key").distinct(), "document_key", "left_semi").dropDuplicates(["document_key"]).drop("document_key")

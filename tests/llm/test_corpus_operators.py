@@ -43,6 +43,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert simhash.near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_one_of_each_group_stays_without_or_with_repeated_ids(spark):
+    one, two, three, four = (" ".join(f"{word}{i}" for i in range(50)) for word in ("one", "two", "three", "four"))
+    rows = [(None, one), (None, one), (None, two), (1, two), (7, three), (7, four), (7, four), (8, three), (None, None)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {tuple(row) for row in kept} == {(None, one), (1, two), (7, three), (7, four), (None, None)} and len(kept) == 5
+
+
 def test_gray_index_finds_all_that_are_near():
     draw = random.Random(4)
     codes = {draw.getrandbits(64)}
