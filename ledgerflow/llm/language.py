@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The labelled text to learn from is bounded: documents per language, the longest
-# document taken, and characters over all languages.
+# The labelled text to learn from is bounded: documents per language, characters
+# of a document, and characters over all languages.
 SAMPLED_DOCUMENTS = 200
 SAMPLED_LENGTH = 20_000
 SAMPLED_CHARACTERS = 320_000
@@ -79,18 +79,20 @@ def phrase_count(text: str, start: dict) -> int:
 
 
 def labelled_sample(docs: DataFrame, learn_from: Column, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang") -> dict[str, str]:
-    """Bounded labelled text per language, chosen by a hash of the id among rows where ``learn_from`` holds."""
-    labelled = docs.where(learn_from & F.col(label_column).isNotNull())
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    # Only ids are ranked, cut to the sample in every task before they meet; the texts of those drawn follow.
+    """Bounded labelled text per language, chosen by a hash of the id among rows where ``learn_from`` holds.
+
+    Longer documents are drawn only where a language has too few others, and give their first characters.
+    """
+    labelled = docs.where(learn_from & F.col(label_column).isNotNull() & (F.length(text_column) > 0))
+    order = Window.partitionBy("label").orderBy("long", F.xxhash64("id"), "id")
+    # No texts are ranked, only ids, cut to the sample in every task before they meet; the texts of those drawn follow.
     drawn = (
-        labelled.select(F.col(label_column).alias("label"), F.col(id_column).alias("id"))
+        labelled.select(F.col(label_column).alias("label"), F.col(id_column).alias("id"), (F.length(text_column) > SAMPLED_LENGTH).alias("long"))
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= SAMPLED_DOCUMENTS)
     )
     sampled = (
-        labelled.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"), F.col(text_column).alias("text"))
-        .where(F.length("text").between(1, SAMPLED_LENGTH))
+        labelled.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"), F.substring(text_column, 1, SAMPLED_LENGTH).alias("text"))
         .join(F.broadcast(drawn), ["id", "label"])
         .orderBy("label", "rank", "text")
     )

@@ -47,6 +47,12 @@ def test_languages_are_told_apart(spark):
     assert language.identify_language(asked, {}).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_a_language_of_long_documents_is_learned(spark):
+    rows = [(i, "the cat sat on the mat ", "en") for i in range(3)] + [(i, "el gato en la casa " * 2000, "es") for i in range(3, 6)] + [(6, "", "es")]
+    sample = language.labelled_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True))
+    assert set(sample) == {"en", "es"} and 0 < len(sample["es"]) <= 3 * (language.SAMPLED_LENGTH + 1)
+
+
 def test_suffix_automaton_holds_all_substrings():
     text = "abcbcabbcab"
     start = language.suffix_automaton(text)
