@@ -4,6 +4,8 @@ A text's words are parsed into the longest phrases that occur in a language's
 labelled text; the fewer phrases are needed, the lower the cross entropy.  The
 labelled text of each language is held as a suffix automaton, so parsing takes
 one lookup a character, and the counts of words met before are remembered.
+Phrases end with their word; only if that leaves the best two languages with
+equal counts is the text parsed again with phrases over several words.
 Phrase counts are normalised by the entropy of a phrase, log2 of the language's
 labelled length, and the language with the smallest count wins.  Digits and
 punctuation play no part.
@@ -133,7 +135,12 @@ class CrossParser(dict):
         if not words or not self.labels:
             return NO_LANGUAGE, 0.0
         counts = sum(map(self.__getitem__, words))
-        found = sorted(((counts >> _BITS * i & (1 << _BITS) - 1) * bits, self.labels[i]) for i, bits in enumerate(self.phrase_bits))
+        phrases = [counts >> _BITS * i & (1 << _BITS) - 1 for i in range(len(self.labels))]
+        found = sorted((phrases[i] * bits, self.labels[i], i) for i, bits in enumerate(self.phrase_bits))
+        least = phrases[found[0][2]]
+        if len(words) > 1 and found[1:] and phrases[found[1][2]] == least:
+            whole = f" {' '.join(words)} "
+            found = sorted((phrase_count(whole, self.starts[i]) * self.phrase_bits[i], self.labels[i], i) for i, count in enumerate(phrases) if count == least)
         return found[0][1], found[1][0] / (found[0][0] + found[1][0]) if found[1:] else 1.0
 
 

@@ -53,6 +53,12 @@ def test_a_language_of_long_documents_is_learned(spark):
     assert set(sample) == {"en", "es"} and 0 < len(sample["es"]) <= 3 * (language.SAMPLED_LENGTH + 1)
 
 
+def test_word_order_decides_between_languages_with_the_same_words():
+    parser = language.CrossParser((("aa", "so hat so red so"), ("bb", "so red hat so blue hat so green hat so")))
+    assert parser.identify("Red hat")[0] == "bb"
+    assert parser.identify("hat")[0] == "aa"
+
+
 def test_suffix_automaton_holds_all_substrings():
     text = "abcbcabbcab"
     start = language.suffix_automaton(text)
