@@ -7,13 +7,16 @@ hashes must include one that occurs.  Items are partitioned by size, and this
 number, the length of their MinHash signature, is set by the largest item of
 the partition.  The signatures are looked up among the shingles of the
 documents, however long these are, and each pair found is verified by the
-exact share of shingles.  No contained item is missed.
+exact share of shingles.  No contained item is missed.  An item with fewer
+words than a shingle is looked for as a whole, so one of a single common word
+is found in every document that has the word.
 
 Everything is expressed in Spark SQL functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,28 +30,31 @@ CONTAINMENT = 0.8
 BLOCK_HASHES = 500_000
 
 
-def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+def _shingles(texts: DataFrame, shingle_words: int, shorter: Iterable[int] = ()) -> DataFrame:
     """Adds ``shingles``, the hashes of the text's word shingles; a shorter text is one shingle.  Without a word they are null.
 
+    Shingles of the ``shorter`` numbers of words are added.  ``n_words`` is the number of words.
     Words are runs of letters and digits, in lower case.  No condition is put
     on the shingles here: Spark would move it below this projection, where it
     would split the text again for every word.
     """
     words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
-    last = F.greatest(F.size("words") - shingle_words, F.lit(0))
 
-    def shingle(start: Column) -> Column:
-        return F.xxhash64(*[F.get("words", start + i) for i in range(shingle_words)])
+    def of_length(length: int) -> Column:
+        last = F.greatest(F.size("words") - length, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda start: F.xxhash64(*[F.get("words", start + i) for i in range(length)]))
 
-    shingles = F.when(F.size("words") > 0, F.transform(F.sequence(F.lit(0), last), shingle))
-    return texts.withColumn("words", words).withColumn("shingles", shingles).drop("words")
+    shingles = F.when(F.size("words") > 0, of_length(shingle_words))
+    for length in shorter:
+        shingles = F.concat(shingles, F.when(F.size("words") > length, F.array_distinct(of_length(length))).otherwise(F.array().cast("array<bigint>")))
+    return texts.withColumn("words", words).withColumn("shingles", shingles).withColumn("n_words", F.size("words")).drop("words")
 
 
 def item_signatures(items: DataFrame, containment: float = CONTAINMENT, shingle_words: int = SHINGLE_WORDS, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
-    """Distinct items with their ``item_shingles``, MinHash ``signature``, smallest ``item_id`` and number of ``equal_items``."""
+    """Distinct items with their ``item_shingles``, MinHash ``signature``, smallest ``item_id``, number of ``equal_items`` and ``n_words``."""
     shingled = _shingles(items.select(F.col(id_column).alias("item_id"), F.col(text_column).alias("text")), shingle_words)
     distinct = shingled.groupBy(F.array_sort(F.array_distinct("shingles")).alias("item_shingles")).agg(
-        F.min("item_id").alias("item_id"), F.count("*").alias("equal_items")
+        F.min("item_id").alias("item_id"), F.count("*").alias("equal_items"), F.min("n_words").alias("n_words")
     )
     # Partitions end at sizes 4, 8, 16, ...; the signature fits the largest size.
     largest = F.greatest(F.lit(4), F.pow(F.lit(2), F.ceil(F.log2(F.size("item_shingles")))))
@@ -67,9 +73,9 @@ def contained_items(
     and wordless texts match nothing.  Repeated document rows give one pair.
     """
     signatures = item_signatures(items, containment, shingle_words, item_id_column)
-    hashes = signatures.agg(F.sum(F.size("signature"))).first()[0] or 0
-    blocks = 1 + hashes // BLOCK_HASHES
-    shingled = _shingles(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), shingle_words).drop("text")
+    hashes, shorter = signatures.agg(F.sum(F.size("signature")), F.collect_set(F.when(F.col("n_words") < shingle_words, F.col("n_words")))).first()
+    blocks = 1 + (hashes or 0) // BLOCK_HASHES
+    shingled = _shingles(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), shingle_words, sorted(shorter)).drop("text")
     searched = shingled.select("doc_id", "shingles", F.explode_outer("shingles").alias("hash"))
 
     def search(block: int) -> DataFrame:

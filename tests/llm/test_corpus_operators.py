@@ -122,10 +122,15 @@ def test_contained_items_equal_brute_force(spark):
     docs = spark.createDataFrame([*enumerate(texts), (900, None), (901, ""), (902, "!!")], SCHEMA)
     table = spark.createDataFrame([*enumerate(map(" ".join, items)), (50, " ".join(items[0]).upper()), (51, None)], "item_id long, text string")
 
-    def shingles(words):
-        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+    def shingles(words, length):
+        return {tuple(words[i : i + length]) for i in range(max(1, len(words) - length + 1))}
 
-    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if len(shingles(item) & shingles(text.split())) >= 0.8 * len(shingles(item))}
+    def share(item, words):
+        length = min(5, len(item))  # an item of three words is contained wherever they follow each other
+        return len(shingles(item, length) & shingles(words, length)) / len(shingles(item, length))
+
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if share(item, text.split()) >= 0.8}
+    assert any(i == 0 for _, i in expected)
     found = decontamination.contained_items(docs, table).collect()
     assert {(row["doc_id"], row["item_id"]) for row in found} == expected and len(found) == len(expected)
     assert decontamination.decontaminated(docs, table).count() == len(texts) + 3 - len({d for d, _ in expected})
