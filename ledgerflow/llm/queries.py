@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, decontamination, language, piecewise, repeats, sharding, simhash, templates, toxicity, warc
+from ledgerflow.llm import bpe, decontamination, language, piecewise, repeats, repetition, sharding, simhash, templates, toxicity, warc
 from ledgerflow.session import fresh_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -101,3 +101,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     predicted = language.identify_language(docs, language.labelled_sample(docs, _fold(3) != 1))
     return predicted.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length and repetition of every document, and whether the quality rules keep it."""
+    measured = repetition.measure_repetition(_table(spark, tables_dir, "documents")).withColumn("base_failed", repetition.fails_basics())
+    kept = ~F.col("base_failed") & ~repetition.repeats_too_much()
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "dup_line_chars", "dup_window_chars")
