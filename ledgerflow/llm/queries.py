@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, decontamination, language, piecewise, repeats, repetition, sharding, simhash, templates, toxicity, warc
+from ledgerflow.llm import bpe, decontamination, language, piecewise, repeats, repetition, search, sharding, simhash, templates, toxicity, warc
 from ledgerflow.session import fresh_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -103,6 +103,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predicted.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
 
 
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
 def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length and repetition of every document, and whether the quality rules keep it."""
     measured = repetition.measure_repetition(_table(spark, tables_dir, "documents")).withColumn("base_failed", repetition.fails_basics())
