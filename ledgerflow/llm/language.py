@@ -132,7 +132,7 @@ class CrossParser(dict):
     def identify(self, text: str | None) -> tuple[str, float]:
         """The best language, and the second best's share of the phrases of both: 1 if there is no second."""
         words = _WORDS(text.lower()) if text else []
-        if not words or not self.labels:
+        if not self.labels or not any(map(str.isalpha, text or "")):  # a fraction or Roman numeral sign is no letter
             return NO_LANGUAGE, 0.0
         counts = sum(map(self.__getitem__, words))
         phrases = [counts >> _BITS * i & (1 << _BITS) - 1 for i in range(len(self.labels))]

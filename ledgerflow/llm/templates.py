@@ -2,19 +2,21 @@
 
 The subtrees of a page's elements are hashed and counted per host.  A subtree
 that recurs on enough different pages of a host is part of its template and is
-deleted; copies of a page count once.
+deleted; copies of a page count once.  An element marked as the article
+protects what is around and inside it.  Where a page marks exactly one, the
+subtrees beside it are hashed by their shape, that is the tags and names in
+them, so a sidebar is found whatever its wording; otherwise the page's own text
+may have the same shape on every page, and subtrees count by their whole source.
 What is never article text goes too: scripts, styles, menus, forms, and
 elements whose class, id or role names them as adverts, notices, comments and
-the like.  An element marked as the article protects what is around and inside
-it from removal as template.  Where a host has too few pages to show a
-template, only the text inside the article counts, if a page marks one.
+the like.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -50,11 +52,9 @@ _NAMES = frozenset(
 )
 
 
-def _is_extra(attributes: str) -> bool:
-    for values in _NAMED.findall(attributes):
-        if not _NAMES.isdisjoint(re.split(r"[^a-z]+", "".join(values).lower())):
-            return True
-    return False
+def _names(attributes: str | None) -> str:
+    """The values of class, id and role."""
+    return " ".join("".join(values) for values in _NAMED.findall(attributes)).lower() if attributes else ""
 
 
 class Page:
@@ -66,6 +66,7 @@ class Page:
         self.articles: list[tuple[int, int]] = []
         self.removed: list[tuple[int, int]] = []
         self.containers: list[tuple[int, int]] = []
+        self.opened: list[tuple[int, str]] = []
         open_elements: list[tuple[str, int, str]] = []
         position, inside = 0, 0
         for token in _TOKEN.finditer(source):
@@ -78,8 +79,11 @@ class Page:
             if not tag or tag in _VOID:
                 continue
             if not (token["close"] or token["close_"]):
+                names = _names(token["attributes"])
+                self.opened.append((token.start(), f"{tag} {names}"))
                 main = tag in ("article", "main")
-                extra = tag in _NEVER_TEXT or not inside and tag in _OUTSIDE_ARTICLE or tag not in ("html", "body", "main") and _is_extra(token["attributes"] or "")
+                named = names != "" and tag not in ("html", "body", "main") and not _NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+                extra = named or tag in _NEVER_TEXT or not inside and tag in _OUTSIDE_ARTICLE
                 kind = "removed" if extra else "article" if main else "container" if tag in _CONTAINERS else ""
                 if kind or tag in ("html", "body"):
                     open_elements.append((tag, token.start(), kind))
@@ -104,13 +108,18 @@ class Page:
     def subtrees(self) -> dict[tuple[int, int], int]:
         """Hashes of the elements that can be part of a template: those neither around nor inside an article."""
         free = [(a, b) for a, b in self.containers if not any(a < end and start < b for start, end in self.articles)]
-        return {(a, b): xxhash.xxh64_intdigest(self.source[a:b].encode("utf-8")) for a, b in free}
+        look = self._shape if len(_joined(self.articles)) == 1 else lambda start, end: self.source[start:end]
+        return {(a, b): xxhash.xxh64_intdigest(look(a, b).encode("utf-8")) for a, b in free}
 
-    def text(self, recurring: set[int] | None) -> str:
-        """The text without the ``recurring`` subtrees; if these are not known (None), only that of the article, if one is marked."""
+    def _shape(self, start: int, end: int) -> str:
+        """The different tags and names of a stretch in order, so that a longer menu is still the same one."""
+        opened = self.opened[bisect_left(self.opened, (start, "")) : bisect_left(self.opened, (end, ""))]
+        return ">".join(dict.fromkeys(element for _, element in opened))
+
+    def text(self, recurring: set[int]) -> str:
+        """The text without the ``recurring`` subtrees."""
         gone = _joined(self.removed + [span for span, found in self.subtrees().items() if found in recurring] if recurring else self.removed)
-        kept = _joined(self.articles) if recurring is None else []
-        return " ".join("".join(text if not _inside(gone, at) and (not kept or _inside(kept, at)) else " " if text == " " else "" for at, text in self.pieces).split())
+        return " ".join("".join(text if not _inside(gone, at) else " " if text == " " else "" for at, text in self.pieces).split())
 
 
 def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -166,7 +175,7 @@ def extract_main_text(pages: DataFrame, recurring_pages: int = RECURRING_PAGES,
     Character references are decoded, white space in a block becomes one space,
     and blocks are joined by one.  A null or empty page has an empty text; a
     page without an id, or whose url is null or malformed, is treated like the
-    only one of its host.  Repeated rows are returned each.
+    only one of its host, which has no template.  Repeated rows are returned each.
     """
     templates = template_subtrees(pages, recurring_pages, recurring_share)
 
@@ -174,7 +183,7 @@ def extract_main_text(pages: DataFrame, recurring_pages: int = RECURRING_PAGES,
         for batch in batches:
             texts = []
             for source, recurring in zip(batch.column(2), batch.column(3)):
-                known = {value.as_py() % (1 << 64) for value in recurring} if recurring.is_valid else None
+                known = {value.as_py() % (1 << 64) for value in recurring} if recurring.is_valid else set()
                 texts.append(Page(source.as_py() or "").text(known))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 

@@ -41,9 +41,9 @@ def test_languages_are_told_apart(spark):
     docs = spark.createDataFrame(rows + [(None, english, None)], "doc_id long, text string, lang string")
     sample = language.labelled_sample(docs, F.lit(True))
     assert set(sample) == {"en", "es"}
-    asked = spark.createDataFrame([(1, "that mat"), (2, "la casa"), (3, None), (4, "12 !"), (4, "12 !")], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "that mat"), (2, "la casa"), (3, None), (4, "12 !"), (4, "12 !"), (5, "½ ² Ⅷ")], "doc_id long, text string")
     found = [tuple(row)[:2] for row in language.identify_language(asked, sample).orderBy("doc_id").collect()]
-    assert found == [(1, "en"), (2, "es"), (3, "und"), (4, "und"), (4, "und")]
+    assert found == [(1, "en"), (2, "es"), (3, "und"), (4, "und"), (4, "und"), (5, "und")]
     assert language.identify_language(asked, {}).where("lang_pred <> 'und'").isEmpty()
 
 
@@ -150,7 +150,7 @@ def test_site_template_goes(spark):
     bodies = ["<p>One &amp;\n two</p><p>Three<script>x('</p>')</script>", "<p>Four<br>five", "<section>S<b>i</b>x</section><div class='comments'>nice</div>"]
     rows = [(i, "https://a.example/x", page(body)) for i, body in enumerate(bodies)] + [(3, None, None), (4, "https://b.example", page("<article><h1>H</h1>t</article>aside")), (4, "u", "")]
     texts = sorted((row["page_id"], row["text"]) for row in templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())
-    assert texts == [(0, "One & two Three"), (1, "Four five"), (2, "Six"), (3, ""), (4, ""), (4, "H t")]
+    assert texts == [(0, "One & two Three"), (1, "Four five"), (2, "Six"), (3, ""), (4, ""), (4, "Our shop H t aside")]  # one page of a host shows no template
 
 
 def test_text_beside_an_article_stays_unless_it_recurs(spark):
@@ -159,6 +159,17 @@ def test_text_beside_an_article_stays_unless_it_recurs(spark):
     assert sorted(row["text"] for row in texts) == [f"Card {i} Story {i}" for i in range(4)]
 
 
+def test_elements_beside_an_article_go_by_their_shape(spark):
+    def page(i: int, body: str) -> str:
+        links = "".join(f"<li><a href='{j}'>Item {i} {j}</a>" for j in range(1 + i))
+        return f"<body><div class='latest'><b>Read {i}</b><ul>{links}</ul></div>{body}<div class='box'>Seen {i} times</div></body>"
+
+    marked = [(i, "https://a.example/", page(i, f"<article><div class='box'>Story {i}</div></article>")) for i in range(4)]
+    unmarked = [(i, "https://b.example/", f"<body><div>Shop</div><div>Story {i}</div></body>") for i in range(4, 8)]
+    texts = templates.extract_main_text(spark.createDataFrame(marked + unmarked, "page_id long, url string, html string")).collect()
+    assert {row["page_id"]: row["text"] for row in texts} == {i: f"Story {i}" for i in range(8)}
+
+
 def test_copies_and_rare_elements_are_no_template(spark):
     copies = [(i, f"https://a.example/?from={i}", "<div>A story</div>") for i in range(4)] + [(i, None, f"<div>No address</div>{i}") for i in range(4, 8)]
     large = [(i, "https://b.example/", f"<div>Our shop</div><p>{i}</p>" + "<table><td>Sizes</table>" * (i < 104)) for i in range(100, 600)]
