@@ -29,6 +29,11 @@ def _is_paid():
     return F.col("paid_on").isNotNull() & F.col("amount_paid").isNotNull()
 
 
+def received_payments(facts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payments received for a credit invoice, with the invoice's customer as ``nit``."""
+    return payments.filter(_is_paid()).join(_invoice_customers(facts), "cufe_cude")
+
+
 def unmatched_payments(facts: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments received whose document id is null or names no credit invoice."""
     return payments.filter(_is_paid()).join(_invoice_customers(facts), "cufe_cude", "left_anti")
@@ -50,7 +55,7 @@ def receivables_by_customer(classified: DataFrame, facts: DataFrame, payments: D
             invoiced.alias("facturado"), credited.alias("notas_credito"), zero.alias("pagado"),
         )
 
-    paid = payments.filter(_is_paid()).join(_invoice_customers(facts), "cufe_cude").select(
+    paid = received_payments(facts, payments).select(
         month_start(F.col("paid_on")).alias("periodo"), "nit", zero.alias("facturado"), zero.alias("notas_credito"),
         money(F.col("amount_paid")).alias("pagado"),
     )

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,18 +165,20 @@ def conform_schema(df: DataFrame) -> DataFrame:
     return df.select(*[cast(f).alias(f.name) for f in df.schema.fields])
 
 
-def union_batches(batches: list[DataFrame]) -> DataFrame:
+def union_batches(batches: list[DataFrame], schema: T.StructType | None = None) -> DataFrame:
     """Append load batches by column name, keeping duplicates.
 
     Each batch is conformed first, so an amount read as an integer in one
     load and as a double in the next lands in one double column; a column
-    missing from a batch is null there.
+    missing from a batch is null there.  With a ``schema`` the result has
+    exactly its columns and types, also those that no batch holds.
     """
-    conformed = [conform_schema(b) for b in batches]
-    out = conformed[0]
-    for batch in conformed[1:]:
-        out = out.unionByName(batch, allowMissingColumns=True)
-    return out
+    def with_schema(batch: DataFrame) -> DataFrame:
+        held = set(batch.columns)
+        return batch.select(*[(F.col(f.name) if f.name in held else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+
+    conformed = [with_schema(batch) if schema else conform_schema(batch) for batch in batches]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), conformed)
 
 
 def publishable_rows(folder_rows: DataFrame, salt: str = preset.DEFAULT_SALT) -> DataFrame:

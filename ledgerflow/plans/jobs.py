@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import bronze as bronze_ops
-from ledgerflow.operators import audits, checks, contract, dimensions, facts, profile, receivables, reports, silver, storage
+from ledgerflow.operators import audits, checks, contract, credit, dimensions, facts, profile, receivables, reports, silver, storage
 from ledgerflow.plans.models import InvoiceModels
 from ledgerflow.session import fresh_folder, id_salt
 from ledgerflow.sources.tables import read_export_tables, read_table
@@ -336,6 +336,23 @@ def receivables_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receivables.receivables_ageing(m.classified, m.facts, read_table(spark, tables_dir, "payment_status"))
 
 
+def credit_note_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each credit note settles of its customer's oldest open credit invoices."""
+    m = _models(spark, tables_dir)
+    return credit.credit_note_allocation(m.classified, m.facts, read_table(spark, tables_dir, "payment_status"))
+
+
+def customer_credit_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest credit balance each customer ever reached, and when."""
+    m = _models(spark, tables_dir)
+    return credit.customer_credit_exposure(m.classified, m.facts, read_table(spark, tables_dir, "payment_status"))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first purchase, the customers who still buy in each later month."""
+    return dimensions.customer_retention(_models(spark, tables_dir).classified)
+
+
 def vat_by_rate_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """VAT charged and paid per month and effective rate."""
     return audits.vat_by_rate_band(_lazy_models(spark, tables_dir).classified)

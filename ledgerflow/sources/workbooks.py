@@ -1,32 +1,39 @@
 """Exported spreadsheets (.xlsx) read from storage and decoded on the executors.
 
-Spark lists and reads the files as binary content; each task decodes the
-workbooks it holds (a workbook is a zip of XML parts and cannot be split, so
-parallelism is across files) and emits one row per spreadsheet line.  The
-header row is kept as the workbook's header, and every other line is laid
-out in contract order by exact header name, so a workbook that lacks a
-column, or spells one differently, yields nulls there and is rejected later
-by the header check.  Only empty cells are null; text such as 'NA' stays
-text.  The result has the shape of the ``invoice_workbooks`` and
-``einvoice_rows`` tables.
+Spark lists and reads the files as binary content, from any store it can reach;
+each task decodes the workbooks it holds (a workbook is a zip of XML parts and
+cannot be split, so parallelism is across files) and emits one row per
+spreadsheet line, a few thousand at a time.  The decoded lines are written once,
+so no later step unzips a workbook again.  The header row is kept as the
+workbook's header, and every other line is laid out in contract order by exact
+header name, so a workbook that lacks a column, or spells one differently,
+yields nulls there and is rejected later by the header check.  Only empty cells
+are null; text such as 'NA' stays text.  The result has the shape of the
+``invoice_workbooks`` and ``einvoice_rows`` tables.
 """
 
 from __future__ import annotations
 
 import io
+import logging
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-import pandas as pd
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import preset
+from ledgerflow.operators.contract import check_contract
+from ledgerflow.session import fresh_folder
 from ledgerflow.sources.tables import ExportTables
 
+log = logging.getLogger(__name__)
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PACKAGE_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -39,8 +46,17 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
+# Lines sent to Spark at a time.
+_LINES_TOGETHER = 5_000
+# Characters that XML cannot hold are written as _x and four hexadecimal digits.
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+
+
 def _text(element) -> str:
-    return "".join(t.text or "" for t in element.iter(f"{_MAIN}t"))
+    """The text of a string item: its own or that of its formatted runs, without reading aids."""
+    runs = [element, *element.findall(f"{_MAIN}r")]
+    text = "".join(t.text or "" for run in runs for t in run.findall(f"{_MAIN}t"))
+    return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
 def _column_number(reference: str) -> int:
@@ -95,59 +111,76 @@ def decode_workbook(content: bytes) -> tuple[str, list[list[str | None]]]:
     return name, lines
 
 
-def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    contract = list(preset.EXPORT_HEADERS)
+def _laid_out(lines: list[list[str | None]]) -> Iterator[tuple[int, list[str | None]]]:
+    """The header as line 0, then every line that is not blank, with its cells in contract order."""
+    if not lines:
+        return
+    position: dict[str, int] = {}
+    for i, name in enumerate(lines[0]):
+        if name is not None:
+            position.setdefault(name, i)
+    places = [position.get(name, -1) for name in preset.EXPORT_HEADERS]
+    yield 0, lines[0]
+    for number, line in enumerate(lines[1:], start=1):
+        if any(line):
+            yield number, [line[i] if 0 <= i < len(line) else None for i in places]
+
+
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for workbook_id, content in zip(batch["workbook_id"], batch["content"]):
-            sheet_name, lines = decode_workbook(bytes(content))
-            if not lines:
-                continue
-            header = [h for h in lines[0]]
-            position = {}
-            for i, name in enumerate(header):
-                if name is not None and name not in position:
-                    position[name] = i
-            out.append((workbook_id, sheet_name, 0, header))
-            for number, line in enumerate(lines[1:], start=1):
-                if all(v is None or v == "" for v in line):
-                    continue
-                cells = [line[position[h]] if h in position and position[h] < len(line) else None for h in contract]
-                out.append((workbook_id, sheet_name, number, cells))
-        yield pd.DataFrame(out, columns=["workbook_id", "sheet_name", "line", "cells"])
-
-
-def read_workbook_files(spark: SparkSession, path: str) -> ExportTables:
+        for workbook_id, content in zip(batch.column(0), batch.column(1)):
+            sheet_name, lines = decode_workbook(content.as_py())
+            rows = list(_laid_out(lines))
+            for start in range(0, len(rows), _LINES_TOGETHER):
+                numbers, cells = zip(*rows[start : start + _LINES_TOGETHER])
+                columns = [pa.array([value] * len(numbers), kind) for value, kind in ((workbook_id.as_py(), pa.int64()), (sheet_name, pa.string()))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(numbers, pa.int64()), pa.array(cells, pa.list_(pa.string()))], names=LINE_SCHEMA.names)
+
+
+def read_workbook_files(spark: SparkSession, path: str, workbook_id: Column | None = None) -> ExportTables:
     """Workbook and line tables decoded from the ``.xlsx`` files under ``path``.
 
-    The workbook id is a hash of the file path and the export time is the
+    The workbook id is a hash of the file path unless ``workbook_id`` derives
+    one, unique per file, from the column ``path``.  The export time is the
     file's modification time; the requested period is unknown (null).  The
     lookups of the returned tables are left empty for the caller to set.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", True).load(path)
-    meta = files.select(
-        F.xxhash64("path").alias("workbook_id"),
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        F.col("modificationTime").alias("exported_at"),
+    files = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", True).load(path)
+        .withColumn("workbook_id", F.xxhash64("path") if workbook_id is None else workbook_id.cast("long"))
     )
-    lines = files.select(F.xxhash64("path").alias("workbook_id"), "content").mapInPandas(_decode_files, LINE_SCHEMA)
+    meta = files.select("workbook_id", F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("modificationTime").alias("exported_at"))
+    folder = fresh_folder(spark, "workbook-lines")
+    files.select("workbook_id", "content").mapInArrow(_decode_files, LINE_SCHEMA).write.parquet(folder)
+    lines = spark.read.schema(LINE_SCHEMA).parquet(folder)
     headers = lines.filter(F.col("line") == 0).select("workbook_id", "sheet_name", F.col("cells").alias("header"))
     workbooks = meta.join(headers, "workbook_id", "left").select(
         "workbook_id", "file_name", "exported_at",
         F.lit(None).cast("date").alias("period_from"), F.lit(None).cast("date").alias("period_to"),
         "sheet_name", "header",
     )
-    body = lines.filter(F.col("line") > 0)
-    values = {
-        column: (
-            F.col("cells")[i].try_cast("double") if column in preset.AMOUNT_COLUMNS else F.col("cells")[i]
-        ).alias(column)
-        for i, column in enumerate(preset.EXPORT_COLUMNS)
-    }
-    rows = body.select(*values.values(), "workbook_id")
-    empty = spark.createDataFrame([], preset.DOCUMENT_CATEGORY_SCHEMA)
+    cells = {column: F.col("cells")[i] for i, column in enumerate(preset.EXPORT_COLUMNS)}
+    values = [(cell.try_cast("double") if column in preset.AMOUNT_COLUMNS else cell).alias(column) for column, cell in cells.items()]
+    rows = lines.filter(F.col("line") > 0).select(*values, "workbook_id")
     return ExportTables(
-        rows=rows, workbooks=workbooks, categories=empty,
+        rows=rows, workbooks=workbooks, categories=spark.createDataFrame([], preset.DOCUMENT_CATEGORY_SCHEMA),
         labels=spark.createDataFrame([], preset.CATEGORY_LABEL_SCHEMA),
         payment_terms=spark.createDataFrame([], preset.PAYMENT_TERMS_SCHEMA),
     )
+
+
+def lines_of_accepted_workbooks(tables: ExportTables) -> DataFrame:
+    """The lines of every workbook whose header holds exactly the contract's columns.
+
+    Each rejected workbook is reported: its missing and extra columns are
+    written to a table of their own, which the log names.
+    """
+    spark = tables.rows.sparkSession
+    folder = fresh_folder(spark, "checked-headers")
+    check_contract(tables.workbooks).write.parquet(folder)
+    checked = spark.read.parquet(folder)
+    rejected = checked.filter(~F.col("accepted"))
+    count = rejected.count()
+    if count:
+        log.warning("%d workbooks not read; their missing and extra columns are in %s where accepted is false", count, folder)
+    return tables.rows.join(checked.filter("accepted").select("workbook_id"), "workbook_id", "left_semi").select("workbook_id", *preset.EXPORT_COLUMNS)
