@@ -7,18 +7,24 @@ before any check, so it shows exactly what ingestion would reject.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import preset
 from ledgerflow.functions import month_start, parse_issue_date
 from ledgerflow.operators.quantiles import approx_quantiles, exact_quantiles
+from ledgerflow.session import fresh_folder
 
 OUTLIER_COLUMNS: tuple[str, ...] = (
     "cufe_cude", "tipo_de_documento", "grupo", "fecha_emision", "nombre_emisor", "nombre_receptor", "total",
 )
 
+# Sections of the report, in order.
+SECTIONS: tuple[str, ...] = ("forma", "unicidad", "nulos", "tipos", "grupos", "prefijo_nulo", "fechas", "meses", "atipicos", "atipicos_mayores", "totales_cero")
+
 FENCE_SCHEMA = T.StructType([
     T.StructField("q1", T.DoubleType()),
     T.StructField("q3", T.DoubleType()),
@@ -144,52 +150,79 @@ def profile_zero_totals(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count_if((F.col("total") == 0) & ~event).alias("n"))
 
 
-def _metric(
-    df: DataFrame, section: str, metric_columns: dict[str, str], key: str | None = None, order=None
-) -> DataFrame:
-    key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
-    order_col = (order if order is not None else F.lit(0)).cast("double")
-    parts = [
-        df.select(F.lit(section).alias("seccion"), F.lit(name).alias("metrica"), key_col.alias("clave"),
-                  F.col(column).cast("string").alias("valor"), order_col.alias("_orden"))
-        for name, column in metric_columns.items()
+def _summary(lines: DataFrame) -> DataFrame:
+    """Counters per type, direction and issue month: a few thousand rows that most sections add up."""
+    day = parse_issue_date(F.col("fecha_emision"))
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"_nulos_{c}") for c in preset.EXPORT_COLUMNS]
+    return lines.groupBy("tipo_de_documento", "grupo", month_start(day).alias("periodo")).agg(
+        F.count(F.lit(1)).alias("filas"), F.count("total").alias("con_total"), F.sum("total").alias("total"),
+        F.count_if(F.col("total") == 0).alias("en_cero"), F.min(day).alias("min_fecha"), F.max(day).alias("max_fecha"), *nulls,
+    )
+
+
+def _metrics(df: DataFrame, sections: dict[str, dict[str, str | Column]], key: str | None = None, order: Column | None = None) -> DataFrame:
+    """The metrics of some sections as rows; each row of ``df`` is computed once, whatever its number of metrics."""
+    row = [
+        F.struct(F.lit(SECTIONS.index(section)).alias("_seccion"), F.lit(section).alias("seccion"), F.lit(name).alias("metrica"), (F.col(value) if isinstance(value, str) else value).cast("string").alias("valor"))
+        for section, metrics in sections.items()
+        for name, value in metrics.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    order = (order if order is not None else F.lit(0)).cast("double").alias("_orden")
+    return df.select((F.col(key) if key else F.lit(None)).cast("string").alias("clave"), order, F.inline(F.array(*row)))
 
 
 def quality_report(rows: DataFrame) -> DataFrame:
     """The whole profile as one long metrics table: section, metric, key, value (as text).
 
     Sections keep the profile's order; within a section, groups come by
-    descending count, months ascending and outliers by rank.  The report is
-    small (bounded by the number of types, columns and months), so the final
-    ordering is cheap.
+    descending count, months ascending and outliers by rank.  The export is
+    read three times, each time for other columns: for the counters of all
+    groups, for the keys and totals that duplicates and quartiles need, and for
+    the outliers once their fence is known.  The report is small (bounded by the
+    number of types, columns and months), so the final ordering is cheap.
     """
-    lines = export_lines(rows)
-    fence = iqr_fence(lines)
+    lines, spark = export_lines(rows), rows.sparkSession
+    folder = fresh_folder(spark, "profile")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    summary = kept(_summary(lines), "summary")
+    keyed = kept(lines.select("cufe_cude", "prefijo", "folio", "tipo_de_documento", "total"), "keys")
+    fence = iqr_fence(keyed)
+    outliers = kept(profile_outliers(lines, fence), "outliers")
+
+    filas, typed = F.sum("filas").alias("n"), summary.filter(F.col("tipo_de_documento").isNotNull())
+    nulls = summary.agg(F.sum("filas").alias("_filas"), *[F.sum(f"_nulos_{c}").alias(c) for c in preset.EXPORT_COLUMNS])
+    nulls = nulls.unpivot("_filas", list(preset.EXPORT_COLUMNS), "column_name", "nulos").filter(F.col("nulos") > 0)
+    types = typed.groupBy("tipo_de_documento").agg(
+        F.sum("con_total").alias("filas"), F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"), F.sum("_nulos_prefijo").alias("n")
+    )
+    shape = summary.agg(
+        F.coalesce(F.sum("filas"), F.lit(0)).alias("filas"), F.min("min_fecha").alias("min_fecha"), F.max("max_fecha").alias("max_fecha"),
+        F.coalesce(F.sum(F.when(F.col("periodo").isNull(), F.col("filas"))), F.lit(0)).alias("no_interpretables"),
+        F.coalesce(F.sum(F.when(~F.col("tipo_de_documento").eqNullSafe(preset.EVENT_TYPE), F.col("en_cero"))), F.lit(0)).alias("en_cero"),
+    )
     by_count = -F.col("n")
     sections = [
-        _metric(profile_shape(lines), "forma", {"filas": "filas", "columnas": "columnas"}),
-        _metric(profile_duplicates(lines), "unicidad", {"dup_cufe": "dup_cufe", "dup_prefijo_folio": "dup_prefijo_folio"}),
-        _metric(profile_nulls(lines), "nulos", {"nulos": "nulos", "share": "share"}, "column_name", -F.col("nulos")),
-        _metric(profile_by_type(lines), "tipos", {"filas": "filas", "total": "total"}, "tipo_de_documento", -F.col("filas")),
-        _metric(profile_value_counts(lines), "grupos", {"n": "n"}, "grupo", by_count),
-        _metric(profile_null_breakdown(lines), "prefijo_nulo", {"n": "n"}, "tipo_de_documento", by_count),
-        _metric(profile_date_range(lines), "fechas", {"min_fecha": "min_fecha", "max_fecha": "max_fecha",
-                                                       "no_interpretables": "no_interpretables"}),
-        _metric(profile_by_month(lines), "meses", {"n": "n"}, "periodo", F.unix_date("periodo")),
-        _metric(fence, "atipicos", {"q1": "q1", "q3": "q3", "umbral": "umbral"}),
-        _metric(profile_outliers(lines, fence).agg(F.count(F.lit(1)).alias("n")), "atipicos", {"por_encima": "n"}),
-        _metric(top_outliers(lines, fence), "atipicos_mayores", {c: c for c in OUTLIER_COLUMNS}, "rank", F.col("rank")),
-        _metric(profile_zero_totals(lines), "totales_cero", {"n": "n"}),
+        _metrics(shape, {
+            "forma": {"filas": "filas", "columnas": F.lit(len(lines.columns))},
+            "fechas": {"min_fecha": "min_fecha", "max_fecha": "max_fecha", "no_interpretables": "no_interpretables"},
+            "totales_cero": {"n": "en_cero"},
+        }),
+        _metrics(profile_duplicates(keyed), {"unicidad": {"dup_cufe": "dup_cufe", "dup_prefijo_folio": "dup_prefijo_folio"}}),
+        _metrics(nulls, {"nulos": {"nulos": "nulos", "share": F.col("nulos") / F.col("_filas")}}, "column_name", -F.col("nulos")),
+        _metrics(types, {"tipos": {"filas": "filas", "total": "total"}}, "tipo_de_documento", -F.col("filas")),
+        _metrics(types.filter(F.col("n") > 0), {"prefijo_nulo": {"n": "n"}}, "tipo_de_documento", by_count),
+        _metrics(summary.filter(F.col("grupo").isNotNull()).groupBy("grupo").agg(filas), {"grupos": {"n": "n"}}, "grupo", by_count),
+        _metrics(summary.filter(F.col("periodo").isNotNull()).groupBy("periodo").agg(filas), {"meses": {"n": "n"}}, "periodo", F.unix_date("periodo")),
+        _metrics(fence, {"atipicos": {"q1": "q1", "q3": "q3", "umbral": "umbral"}}),
+        _metrics(outliers.agg(F.count(F.lit(1)).alias("n")), {"atipicos": {"por_encima": "n"}}, order=F.lit(1)),
+        _metrics(top_outliers(outliers, fence), {"atipicos_mayores": {c: c for c in OUTLIER_COLUMNS}}, "rank", F.col("rank")),
     ]
-    out = sections[0].withColumn("_seccion", F.lit(0))
-    for i, section in enumerate(sections[1:], start=1):
-        out = out.unionByName(section.withColumn("_seccion", F.lit(i)))
-    return out.orderBy("_seccion", "_orden", "clave", "metrica").drop("_seccion", "_orden")
+    report = reduce(DataFrame.union, sections).orderBy("_seccion", "_orden", "clave", "metrica")
+    return report.select("seccion", "metrica", "clave", "valor")
 
 
 # The same results as DuckDB SQL -----------------------------------------------------------

@@ -66,14 +66,13 @@ def exact_quantiles(
     n = values.count()
     if n == 0:
         return [None] * len(probabilities)
-    results: list[float | None] = []
-    for p in probabilities:
-        position = (n - 1) * p
-        rank = math.floor(position) + 1
-        following = min(rank + 1, n)
-        at = _values_at(values, n, {rank, following}, accuracy, largest_ranked)
-        results.append(at[rank] + (position - math.floor(position)) * (at[following] - at[rank]))
-    return results
+    positions = [(n - 1) * p for p in probabilities]
+    wanted = [{math.floor(position) + 1, min(math.floor(position) + 2, n)} for position in positions]
+    if n <= largest_ranked:  # all order statistics from one ranking
+        at = _ranked(values, set().union(*wanted))
+    else:
+        at = {rank: value for ranks in wanted for rank, value in _values_at(values, n, ranks, accuracy, largest_ranked).items()}
+    return [at[min(ranks)] + (position - math.floor(position)) * (at[max(ranks)] - at[min(ranks)]) for position, ranks in zip(positions, wanted)]
 
 
 def approx_quantiles(df: DataFrame, column: str, probabilities: list[float], accuracy: int = 10_000) -> DataFrame:

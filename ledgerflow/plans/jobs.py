@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import bronze as bronze_ops
 from ledgerflow.operators import audits, checks, contract, credit, dimensions, facts, profile, receivables, reports, silver, storage
+from ledgerflow.plans.latest import LatestVersions, add_history
 from ledgerflow.plans.models import InvoiceModels
 from ledgerflow.session import fresh_folder, id_salt
 from ledgerflow.sources.tables import read_export_tables, read_table
@@ -158,6 +159,14 @@ def silver_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_view(_lazy_models(spark, tables_dir).silver, "slv_documentos")
 
 
+def latest_documents_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver documents, kept up from one load to the next in bucketed tables instead of from the whole history."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = LatestVersions(spark, fresh_folder(spark, "latest-versions"), buckets)
+    add_history(store, _lazy_models(spark, tables_dir).bronze)
+    return silver.type_documents(store.read())
+
+
 def silver_classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver documents with category, sign, net amounts and counterparty (published as a view)."""
     return publish_view(_lazy_models(spark, tables_dir).classified, "slv_documentos_clasificados")
