@@ -111,9 +111,9 @@ class LatestVersions:
 
 
 def add_history(store: LatestVersions, bronze: DataFrame) -> None:
-    """Fill a store from a bronze history, one load for every month of load times."""
+    """Fill a store from a bronze history, one load for every year of load times: a large load costs little more than a small one."""
     spark, folder = store.spark, fresh_folder(store.spark, "history-by-load")
-    bronze.withColumn("_mes_carga", F.substring(preset.LOAD_TIME, 1, 7)).write.partitionBy("_mes_carga").parquet(folder)
-    history = spark.read.schema(T.StructType([*BRONZE_SCHEMA.fields, T.StructField("_mes_carga", T.StringType())])).parquet(folder)
-    for month in [row[0] for row in history.select("_mes_carga").distinct().orderBy("_mes_carga").collect()]:
-        store.add(history.filter(F.col("_mes_carga") == month))
+    bronze.withColumn("_anio_carga", F.substring(preset.LOAD_TIME, 1, 4)).write.partitionBy("_anio_carga").parquet(folder)
+    history = spark.read.schema(T.StructType([*BRONZE_SCHEMA.fields, T.StructField("_anio_carga", T.StringType())])).parquet(folder)
+    for year in [row[0] for row in history.select("_anio_carga").distinct().orderBy("_anio_carga").collect()]:
+        store.add(history.filter(F.col("_anio_carga") == year))
