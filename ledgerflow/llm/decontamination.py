@@ -26,8 +26,8 @@ from ledgerflow.llm.tables import written
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-# Signatures are broadcast in blocks of at most about this many hashes.
-BLOCK_HASHES = 500_000
+# Items are broadcast in blocks of about this many shingles of 8 bytes, or of one larger item.
+BLOCK_SHINGLES = 1_000_000
 
 
 def _shingles(texts: DataFrame, shingle_words: int, shorter: Iterable[int] = ()) -> DataFrame:
@@ -51,7 +51,7 @@ def _shingles(texts: DataFrame, shingle_words: int, shorter: Iterable[int] = ())
 
 
 def item_signatures(items: DataFrame, containment: float = CONTAINMENT, shingle_words: int = SHINGLE_WORDS, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
-    """Distinct items with their ``item_shingles``, MinHash ``signature``, smallest ``item_id``, number of ``equal_items`` and ``n_words``."""
+    """Distinct items with a number ``item``, their ``item_shingles``, MinHash ``signature``, smallest ``item_id``, number of ``equal_items`` and ``n_words``."""
     shingled = _shingles(items.select(F.col(id_column).alias("item_id"), F.col(text_column).alias("text")), shingle_words)
     distinct = shingled.groupBy(F.array_sort(F.array_distinct("shingles")).alias("item_shingles")).agg(
         F.min("item_id").alias("item_id"), F.count("*").alias("equal_items"), F.min("n_words").alias("n_words")
@@ -59,11 +59,13 @@ def item_signatures(items: DataFrame, containment: float = CONTAINMENT, shingle_
     # Partitions end at sizes 4, 8, 16, ...; the signature fits the largest size.
     largest = F.greatest(F.lit(4), F.pow(F.lit(2), F.ceil(F.log2(F.size("item_shingles")))))
     length = (largest - F.ceil(largest * F.lit(containment) - 1e-9) + 1).cast("int")
-    return written(distinct.withColumn("signature", F.slice("item_shingles", F.lit(1), length)), "signatures").where("item_shingles is not null")
+    signed = distinct.withColumn("signature", F.slice("item_shingles", F.lit(1), length)).withColumn("item", F.monotonically_increasing_id())
+    return written(signed, "signatures").where("item_shingles is not null")
 
 
 def contained_items(
-    docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT, shingle_words: int = SHINGLE_WORDS, id_column: str = "doc_id", text_column: str = "text", item_id_column: str = "item_id"
+    docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT, shingle_words: int = SHINGLE_WORDS,
+    id_column: str = "doc_id", text_column: str = "text", item_id_column: str = "item_id", item_text_column: str = "text",
 ) -> DataFrame:
     """Pairs of a document and a test item contained in it.
 
@@ -72,17 +74,21 @@ def contained_items(
     with the same shingles are one, named by their smallest id.  Null, empty
     and wordless texts match nothing.  Repeated document rows give one pair.
     """
-    signatures = item_signatures(items, containment, shingle_words, item_id_column)
-    hashes, shorter = signatures.agg(F.sum(F.size("signature")), F.collect_set(F.when(F.col("n_words") < shingle_words, F.col("n_words")))).first()
-    blocks = 1 + (hashes or 0) // BLOCK_HASHES
+    signatures = item_signatures(items, containment, shingle_words, item_id_column, item_text_column)
+    shingles, shorter = signatures.agg(F.sum(F.size("item_shingles")), F.collect_set(F.when(F.col("n_words") < shingle_words, F.col("n_words")))).first()
+    blocks = 1 + (shingles or 0) // BLOCK_SHINGLES
     shingled = _shingles(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), shingle_words, sorted(shorter)).drop("text")
     searched = shingled.select("doc_id", "shingles", F.explode_outer("shingles").alias("hash"))
 
     def search(block: int) -> DataFrame:
         part = signatures.where(F.pmod(F.xxhash64("item_shingles"), F.lit(blocks)) == block)
-        wanted = part.select("item_id", "equal_items", "item_shingles", F.explode("signature").alias("hash"))
+        wanted = part.select("item", "signature", F.posexplode("signature").alias("at", "hash")).select("item", "hash", F.get("signature", F.col("at") - 1).alias("before"))
+        # Of signature hashes that follow each other and all occur, the first one stands for the others.
+        first = F.col("before").isNull() | ~F.array_contains("shingles", F.col("before"))
+        candidates = searched.join(F.broadcast(wanted), "hash").where(first)
         share = F.size(F.array_intersect("item_shingles", "shingles")) / F.size("item_shingles")
-        return searched.join(F.broadcast(wanted), "hash").select("doc_id", "item_id", share.alias("containment"), "equal_items").where(F.col("containment") >= containment)
+        verified = candidates.join(F.broadcast(part.select("item", "item_id", "equal_items", "item_shingles")), "item")
+        return verified.select("doc_id", "item_id", share.alias("containment"), "equal_items").where(F.col("containment") >= containment)
 
     return reduce(DataFrame.union, map(search, range(blocks))).distinct()
 

@@ -53,14 +53,14 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every web page written to WARC archives and read back, one row per capture."""
+    """Every web page written to WARC archives and read back, one row per capture with its whole transaction but for the payload."""
     folder = fresh_folder(spark, "archives")
     pages = _table(spark, tables_dir, "pages")
     warc.write_archives(pages.select(F.col("page_id").alias("capture_id"), F.col("url").alias("uri"), F.lit("2025-01-01T00:00:00Z").alias("date"), F.col("html").alias("payload")), folder)
     records = warc.read_records(spark, folder)
     noted = F.regexp_extract(F.col("payload").cast("string"), r"payload-bytes: (\d+)", 1)
     facts = records.select(
-        "record_type", "record_id", "concurrent_to", "refers_to", "target_uri", "payload_digest",
+        "record_type", "record_id", "concurrent_to", "refers_to", "target_uri", "date", "payload_digest", "http_header",
         F.when(F.col("record_type") == "metadata", noted.cast("long")).alias("noted_bytes"),
         F.when(F.col("record_type") == "response", F.octet_length("payload").cast("long")).alias("payload_bytes"),
         F.when(F.col("record_type") == "response", F.sha1("payload")).alias("sha1"),
@@ -73,6 +73,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("capture.record_type").alias("record_type"),
         F.expr("try_cast(regexp_extract(capture.refers_to, '^urn:capture:(-?[0-9]+)$', 1) AS bigint)").alias("refers_to"),
         F.col("capture.target_uri").alias("url"),
+        F.struct("request", "capture", "metadata").alias("transaction"),
     )
 
 

@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are lower-cased and folded, so that look-alike letters and digits put in
-place of letters do not hide a word.  One Aho-Corasick pass finds the lexicon's
+Texts are lower-cased and folded, so that look-alike letters, digits put in
+place of letters, accents and invisible characters do not hide a word.  One Aho-Corasick pass finds the lexicon's
 entries at word starts: whole words and stems.  Exception phrases cancel the
 entries inside them.  The weights found are summed and normalised by the
 text's length in words.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
@@ -36,20 +37,33 @@ HOMOGLYPHS = {
 }
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
 # "1" can stand for i or l, so both letters fold to i.
-_FOLDED = str.maketrans(HOMOGLYPHS | DIGITS | {"l": "i"} | {chr(0xFF41 + i): chr(0x61 + i) for i in range(26)})
+_LETTERS = HOMOGLYPHS | DIGITS | {"l": "i"}
+# Accents and other marks, and characters that are not shown, such as soft hyphens.
+_UNSEEN = {"Mn", "Me", "Cf"}
 _WORD = re.compile(r"[^\W_]+")
 
 # Labelled documents to learn from, at most, of each label.
 SAMPLED_TOXIC = 3_000
 SAMPLED_CLEAN = 9_000
-LARGEST_LEXICON = 5_000
 STEM_LENGTHS = range(4, 9)
 LEAST_DOCUMENTS = 5
 LEAST_WEIGHT = 2.5
 
 
+class _Folding(dict):
+    """What each character folds to, worked out when it is first met."""
+
+    def __missing__(self, code: int) -> str:
+        parts = unicodedata.normalize("NFKD", chr(code)).lower()
+        self[code] = "".join(_LETTERS.get(part, part) for part in parts if unicodedata.category(part) not in _UNSEEN)
+        return self[code]
+
+
+_FOLDED = _Folding()
+
+
 def fold(text: str) -> str:
-    """Lower case, with look-alikes and digit substitutions read as Latin letters."""
+    """Lower case without accents and invisible characters, with look-alikes and digit substitutions read as Latin letters."""
     return text.lower().translate(_FOLDED)
 
 
@@ -163,7 +177,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col
         return Lexicon()
     weight = F.log((F.col("toxic") + 0.5) / (toxic_documents + 1)) - F.log((F.col("clean") + 0.5) / (clean_documents + 1))
     frequencies = written(_document_frequencies(sample), "word-frequencies").withColumn("weight", weight)
-    rows = frequencies.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("weight") >= LEAST_WEIGHT)).orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "entry").limit(LARGEST_LEXICON).collect()
+    rows = frequencies.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("weight") >= LEAST_WEIGHT)).collect()
     stems = {row["entry"]: row for row in rows if not row["entry"].endswith(".")}
     words = {row["entry"][:-1]: row["weight"] for row in rows if row["entry"].endswith(".")}
     # Of stems that start one another one stays: the shortest, or a longer one found in as many toxic documents.

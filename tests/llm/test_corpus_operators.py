@@ -136,6 +136,19 @@ def test_contained_items_equal_brute_force(spark):
     assert decontamination.decontaminated(docs, table).count() == len(texts) + 3 - len({d for d, _ in expected})
 
 
+def test_long_items_and_odd_ids_are_found(spark, monkeypatch):
+    long = " ".join(f"w{i}" for i in range(20_000))
+    items = spark.createDataFrame([(1, long), (2, "one two three four five six"), (2, "six five four three two one"), (None, "red green blue pink grey black")], "item long, body string")
+    docs = spark.createDataFrame([(1, f"start {long} end"), (2, "six five four three two one"), (3, "red green blue pink grey black"), (None, "one two three four five six")], SCHEMA)
+    expected = {(1, 1), (2, 2), (3, None), (None, 2)}
+    for shingles in (decontamination.BLOCK_SHINGLES, 5_000):
+        monkeypatch.setattr(decontamination, "BLOCK_SHINGLES", shingles)
+        found = decontamination.contained_items(docs, items, item_id_column="item", item_text_column="body").collect()
+        assert {(row["doc_id"], row["item_id"]) for row in found} == expected and len(found) == 4
+    assert decontamination.contained_items(docs.limit(0), items, item_id_column="item", item_text_column="body").isEmpty()
+    assert decontamination.contained_items(docs, items.limit(0), item_id_column="item", item_text_column="body").isEmpty()
+
+
 @pytest.mark.parametrize("count", [0, 3, 24, 1000])
 def test_shards_hold_the_mixture(spark, count):
     rows = [(i if i % 50 else None, None if i % 10 == 9 else "big" if i % 3 else "small") for i in range(count)]

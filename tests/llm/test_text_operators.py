@@ -72,6 +72,7 @@ def test_lexicon_sees_through_disguise_and_exceptions():
     lexicon = toxicity.Lexicon(words={"grolp": 2.0}, stems={"vark": 1.0}, exceptions=frozenset({"grolp fish"}), threshold=0.1)
     matcher = toxicity.LexiconMatcher(lexicon)
     assert matcher.weight("You GR0LP!") == matcher.weight("a grоlp") == 2.0
+    assert matcher.weight("gr\u00f3lp") == matcher.weight("gro\u0301lp") == matcher.weight("gr\u00adolp") == matcher.weight("gro\u200blp") == 2.0
     assert matcher.weight("varkish") == 1.0
     assert matcher.weight("a grolp fish, grolps, ungrolp") == 0
     assert matcher.score(None) == matcher.score("") == 0 < matcher.score("grolp") < 1
