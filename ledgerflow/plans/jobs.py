@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import bronze as bronze_ops
-from ledgerflow.operators import audits, checks, contract, credit, dimensions, facts, profile, receivables, reports, silver, storage
+from ledgerflow.operators import audits, checks, contract, credit, dimensions, facts, history, names, profile, receivables, reports, silver, sketches, storage
 from ledgerflow.plans.latest import LatestVersions, add_history
 from ledgerflow.plans.models import InvoiceModels
 from ledgerflow.session import fresh_folder, id_salt
@@ -121,6 +121,17 @@ def bronze_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lazy_models(spark, tables_dir).bronze
 
 
+def document_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each document with the load times between which it held."""
+    return history.document_history(_lazy_models(spark, tables_dir).bronze)
+
+
+def export_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days that no accepted workbook covers, and what is missing because of them."""
+    t = read_export_tables(spark, tables_dir)
+    return history.export_coverage_gaps(t.rows, t.workbooks)
+
+
 def pseudonymize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payroll and support documents of the raw export with hashed recipient id and name."""
     return bronze_ops.pseudonymized_recipients(read_table(spark, tables_dir, "einvoice_rows"), id_salt(spark))
@@ -372,6 +383,11 @@ def counterparty_name_merge_candidates(spark: SparkSession, tables_dir: str) ->
     return audits.counterparty_name_merge_candidates(_models(spark, tables_dir).classified)
 
 
+def similar_party_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of tax ids whose chosen names are one or two letters apart."""
+    return names.similar_party_names(_lazy_models(spark, tables_dir).classified)
+
+
 def issued_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice numbers missing from the company's own series."""
     return audits.issued_number_gaps(_lazy_models(spark, tables_dir).silver)
@@ -474,6 +490,23 @@ def iqr_fence_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.iqr_fence_approx(_lines(spark, tables_dir))
 
 
+def _stored(sketch: DataFrame, name: str) -> DataFrame:
+    """Monthly sketches written to the shared storage folder and read back."""
+    location = fresh_folder(sketch.sparkSession, name)
+    sketch.write.parquet(location)
+    return sketch.sparkSession.read.schema(sketch.schema).parquet(location)
+
+
+def iqr_fence_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate outlier threshold of every month, quarter and year, from stored monthly sketches."""
+    return sketches.iqr_fence_by_period(_stored(sketches.monthly_invoice_totals(_lines(spark, tables_dir)), "invoice-totals"))
+
+
+def payroll_employees_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct employees of every month, quarter and year, from stored monthly sketches."""
+    return sketches.payroll_employees_by_period(_stored(sketches.monthly_employees(_lazy_models(spark, tables_dir).classified), "payroll-employees"))
+
+
 def profile_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of any type above the invoice outlier threshold."""
     return profile.profile_outliers(_lines(spark, tables_dir))
