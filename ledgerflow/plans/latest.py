@@ -93,11 +93,33 @@ class LatestVersions:
             recent = None
         return max(table[0] for table in (large, recent, (0, "")) if table), *(self._table(table[1]) if table else None for table in (large, recent))
 
+    def _dealt(self, load: DataFrame) -> DataFrame:
+        """One row per key of a load, dealt out like the stored tables."""
+        key = F.coalesce(F.concat(F.lit("="), F.col("cufe_cude")), F.lit(""))
+        return keep_latest(load.select(*BRONZE_SCHEMA.names)).select(key.alias(KEY), "*").repartition(self.buckets, KEY)
+
+    def changes(self, load: DataFrame, sign: str) -> DataFrame:
+        """What adding a load would change: versions it replaces, with -1 in the column ``sign``, and new latest ones, with 1.
+
+        The load meets each stored table bucket by bucket, so only the load is shuffled.
+        """
+        _, *tables = self._tables()
+        met = self._dealt(load).select(KEY, F.struct(*_ORDER).alias("_nueva"))
+        held = []
+        for i, table in enumerate(table for table in tables if table):
+            stored = table.select(F.col(KEY).alias(f"{KEY}_{i}"), F.struct(*_ORDER).alias(f"_version_{i}"))
+            met = met.join(stored, F.col(KEY) == F.col(f"{KEY}_{i}"), "left")
+            held.append(F.when(F.col(f"{KEY}_{i}").isNotNull(), F.col(f"_version_{i}")))
+        old = F.greatest(*held) if len(held) > 1 else held[0] if held else F.lit(None).cast(met.schema["_nueva"].dataType)
+        newer = met.select("_nueva", old.alias("_vieja")).filter("_vieja IS NULL OR _nueva > _vieja")
+        both = F.array(F.struct(F.lit(-1).alias(sign), F.col("_vieja").alias("_version")), F.struct(F.lit(1).alias(sign), F.col("_nueva").alias("_version")))
+        signed = newer.select(F.inline(both)).filter("_version IS NOT NULL")
+        return signed.select(*[F.col(f"_version.{name}").alias(name) for name in BRONZE_SCHEMA.names], sign)
+
     def add(self, load: DataFrame) -> None:
         """Store the bronze lines of one load."""
         loads, large, recent = self._tables()
-        key = F.coalesce(F.concat(F.lit("="), F.col("cufe_cude")), F.lit(""))
-        new = keep_latest(load.select(*BRONZE_SCHEMA.names)).select(key.alias(KEY), "*").repartition(self.buckets, KEY)
+        new = self._dealt(load)
         recent = self._store(newer_versions(recent, new) if recent else new, "recent", loads + 1)
         if not large or recent.count() >= MERGED_SHARE * large.count():
             self._store(newer_versions(large, recent) if large else recent, "all", loads + 1)

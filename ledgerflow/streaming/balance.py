@@ -1,45 +1,29 @@
 """The monthly balance kept current incrementally as loads stream in.
 
-A stateful operator keeps each document's latest version.  When a load
-brings a later version, it emits the old version with sign -1 and the new
-one with sign +1; a load older than the kept version emits nothing.  Each
-micro-batch turns those signed versions into per-month deltas of the
-balance's sums and row counts and adds them to a small per-month table,
-written as a new version per batch id.  A replayed batch starts again from
-the previous version, so it neither loses nor doubles a load, and the work
-per batch grows with the batch, not with the history.
-
-Each group's rows arrive in Arrow chunks; every chunk is reduced to its best
-row with a vectorised sort, so even the one group of all null ids stays a
-bounded, columnar computation.
+Each document's latest version is kept in bucketed tables.  A micro-batch meets
+them without shuffling what is stored: a later version counts with sign 1 and
+the one it replaces with sign -1; a load older than the stored version changes
+nothing.  These signed versions are summed to per-month deltas of the balance's
+sums and row counts and added to a small per-month table, written as a new
+version per batch id.  Only then is the batch stored.  A replayed batch whose
+months are written already is just stored again, which changes nothing, so no
+load is lost or counted twice.
 """
 
 from __future__ import annotations
 
-import warnings
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerflow import preset
 from ledgerflow.functions import MONEY, money, month_start
 from ledgerflow.operators import silver
-from ledgerflow.operators.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
+from ledgerflow.plans.latest import LatestVersions
 from ledgerflow.session import path_exists
 
-# Output frames of single versions often hold all-null columns; pandas warns on every
-# concatenation of such frames, which costs more than the versions themselves.
-warnings.filterwarnings("ignore", message="The behavior of DataFrame concatenation", category=FutureWarning)
-
 SIGN = "_sign"
-SIGNED_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField(SIGN, T.IntegerType())])
-# Version order: load time first, then every other column; null lowest.
-ORDER_COLUMNS: list[str] = [preset.LOAD_TIME] + [c for c in BRONZE_COLUMNS if c != preset.LOAD_TIME]
 MONTH_STATE_SCHEMA = T.StructType([
     T.StructField("periodo", T.DateType()),
     T.StructField("filas_hechos", T.LongType()),
@@ -52,53 +36,6 @@ MONTH_STATE_SCHEMA = T.StructType([
 MEASURES: tuple[str, ...] = ("filas_hechos", "filas_nomina", "ingresos_ventas", "compras", "prestadores", "nomina")
 
 
-# Chunks longer than this are first reduced to their best row with a vectorised sort.
-VECTORISED_FROM_ROWS = 64
-_ORDER_POSITIONS = [BRONZE_COLUMNS.index(c) for c in ORDER_COLUMNS]
-
-
-def _best_row(frame: pd.DataFrame) -> pd.DataFrame:
-    """The greatest row under the version order, as a one-row frame."""
-    ordered = frame.sort_values(ORDER_COLUMNS, ascending=True, na_position="first", kind="mergesort")
-    return ordered.tail(1)
-
-
-def _as_rows(frame: pd.DataFrame) -> list[list]:
-    return frame.astype(object).where(frame.notna(), None).values.tolist()
-
-
-def _version_key(row: list) -> tuple:
-    """Sort key of a version: load time, then the other columns, null lowest."""
-    return tuple((0,) if row[i] is None else (1, row[i]) for i in _ORDER_POSITIONS)
-
-
-def _track_versions(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best, best_key = None, None
-    for chunk in chunks:
-        chunk = chunk[list(BRONZE_COLUMNS)]
-        if len(chunk) > VECTORISED_FROM_ROWS:
-            chunk = _best_row(chunk)
-        for row in _as_rows(chunk):
-            row_key = _version_key(row)
-            if best_key is None or row_key > best_key:
-                best, best_key = row, row_key
-    if best is None:
-        return
-    current = list(state.get) if state.exists else None
-    if current is not None and _version_key(current) >= best_key:
-        return
-    state.update(tuple(best))
-    rows = ([current + [-1]] if current is not None else []) + [best + [1]]
-    yield pd.DataFrame(rows, columns=SIGNED_SCHEMA.fieldNames())
-
-
-def signed_versions(bronze_stream: DataFrame) -> DataFrame:
-    """Per document id, a retraction of the replaced version and the new latest version."""
-    return bronze_stream.groupBy("cufe_cude").applyInPandasWithState(
-        _track_versions, SIGNED_SCHEMA, BRONZE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def month_deltas(signed: DataFrame, categories: DataFrame) -> DataFrame:
     """Signed per-month changes of fact rows, payroll rows and the balance's sums."""
     typed = silver.type_documents(signed, keep=(SIGN,))
@@ -176,17 +113,21 @@ def operand34(column: str):
 
 
 def start_incremental_balance(
-    bronze_stream: DataFrame, categories: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+    bronze_stream: DataFrame, categories: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, buckets: int = 200
 ) -> StreamingQuery:
-    """Keep the monthly balance under ``output`` current, one small delta per micro-batch."""
+    """Keep the monthly balance under ``output`` current, one small delta per micro-batch.
+
+    ``output`` and ``checkpoint`` belong together: start a new one with a new
+    other.  ``buckets`` is the number of tasks that read the stored versions.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_month_deltas(batch.sparkSession, month_deltas(batch, categories), output, batch_id)
+        spark = batch.sparkSession
+        store = LatestVersions(spark, f"{output}/versions", buckets)
+        if batch_id not in _versions(spark, f"{output}/months"):
+            apply_month_deltas(spark, month_deltas(store.changes(batch, SIGN), categories), output, batch_id)
+        store.add(batch)
 
-    writer = (
-        signed_versions(bronze_stream).writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
+    writer = bronze_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

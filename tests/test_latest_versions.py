@@ -8,8 +8,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow import preset
+from ledgerflow.operators.bronze import BRONZE_SCHEMA
 from ledgerflow.operators.silver import keep_latest
 from ledgerflow.plans import latest
+from ledgerflow.plans.latest import LatestVersions
 from ledgerflow.plans.models import InvoiceModels
 from ledgerflow.session import fresh_folder
 from ledgerflow.sources.tables import read_export_tables
@@ -52,3 +55,22 @@ def test_only_the_load_is_shuffled(spark, bronze, monkeypatch):
         assert len(re.findall("Exchange", plan)) == 1 and "Bucketed: true" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_changes_of_a_load_are_what_it_replaces(spark):
+    # Made-up versions of documents.
+    def lines(*versions):
+        given = spark.createDataFrame(versions, f"cufe_cude string, {preset.LOAD_TIME} string, total double")
+        return given.select(*[(F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMA])
+
+    store = LatestVersions(spark, fresh_folder(spark, "changes-test"), buckets=2)
+    changed = lambda load: sorted(map(tuple, store.changes(load, "signo").select("signo", F.coalesce("cufe_cude", F.lit("-")), preset.LOAD_TIME, "total").collect()))
+    first = lines(*[(f"d{i}", "t2", 1.0) for i in range(30)], ("a", "t2", 1.0), ("a", "t1", 5.0), (None, "t2", 1.0))
+    assert len(changed(first)) == 32
+    store.add(first)
+    second = lines(("a", "t3", 2.0), ("b", "t1", 1.0), ("d1", "t1", 9.0), ("d2", "t2", 1.0), (None, "t3", 4.0))
+    expected = [(-1, "-", "t2", 1.0), (-1, "a", "t2", 1.0), (1, "-", "t3", 4.0), (1, "a", "t3", 2.0), (1, "b", "t1", 1.0)]
+    assert changed(second) == expected
+    store.add(second)
+    assert changed(second) == [] == changed(first)
+    assert changed(lines(("a", "t4", 3.0), ("d3", "t3", 3.0))) == [(-1, "a", "t3", 2.0), (-1, "d3", "t2", 1.0), (1, "a", "t4", 3.0), (1, "d3", "t3", 3.0)]
