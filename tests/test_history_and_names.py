@@ -45,6 +45,17 @@ def test_similar_keys_equal_comparing_all(spark, most):
     assert {tuple(row) for row in found} == expected and len(found) == len(expected)
 
 
+def run_plan(df) -> str:
+    """The plan as it was carried out, with what Spark changed on the way."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_the_index_of_names_is_never_broadcast(spark):
+    keys = spark.createDataFrame([(f"servicios {i:03}",) for i in range(50)], "clave string")
+    assert "BroadcastHashJoin" not in run_plan(names.similar_keys(keys))
+
+
 def test_similar_parties_are_paired_once(spark):
     rows = [("2", "Café Ltda."), ("1", "CAFE LTDO"), ("3", "cafe ltda"), ("4", "Otra cosa"), ("5", None), (None, "Cafe Ltdb"), ("6", "!!"), ("1", "CAFE LTDO")]
     parties = spark.createDataFrame([(nit, name, preset.SALES) for nit, name in rows], "nit_tercero string, nombre_tercero string, categoria string")
