@@ -111,6 +111,19 @@ def test_coverage_gaps_equal_a_walk_over_the_days(spark, data_root, folder):
     assert history.export_coverage_gaps(tables.rows.limit(0), workbooks.limit(0)).isEmpty()
 
 
+def test_coverage_gaps_never_broadcast_documents(spark):
+    # Made-up workbooks of one month each; the second has no header and is rejected.
+    headers = {1: list(preset.EXPORT_HEADERS), 2: [], 3: list(preset.EXPORT_HEADERS)}
+    workbooks = spark.createDataFrame([
+        {"workbook_id": i, "file_name": f"{i}.xlsx", "header": header, "period_from": D(2024, i, 1), "period_to": D(2024, i, 28)} for i, header in headers.items()
+    ], preset.WORKBOOK_SCHEMA)
+    rows = spark.createDataFrame([{"workbook_id": i, "cufe_cude": f"d{i}-{n}", "fecha_emision": f"0{n}-0{i}-2024"} for i in headers for n in range(1, 9)], preset.EXPORT_ROW_SCHEMA)
+    gaps = history.export_coverage_gaps(rows, workbooks)
+    joins = [line for line in run_plan(gaps).splitlines() if "BroadcastHashJoin" in line]
+    assert [tuple(row) for row in gaps.collect()] == [(D(2024, 1, 29), D(2024, 2, 29), 32, [2], 8)]
+    assert joins and not [line for line in joins if "[cufe_cude" in line]
+
+
 def test_sketches_answer_for_quarters_and_years(spark, data_root):
     models = InvoiceModels(read_export_tables(spark, f"{data_root}/sf0.01"))
     employees = {(row["tipo"], row["desde"]): row for row in sketches.payroll_employees_by_period(sketches.monthly_employees(models.classified)).collect()}
