@@ -120,6 +120,10 @@ class LatestVersions:
         """Store the bronze lines of one load."""
         loads, large, recent = self._tables()
         new = self._dealt(load)
+        if not recent and (not large or load.count() >= MERGED_SHARE * large.count()):
+            # A load of this size is merged at once, so that it is not written twice.
+            self._store(newer_versions(large, new) if large else new, "all", loads + 1)
+            return
         recent = self._store(newer_versions(recent, new) if recent else new, "recent", loads + 1)
         if not large or recent.count() >= MERGED_SHARE * large.count():
             self._store(newer_versions(large, recent) if large else recent, "all", loads + 1)

@@ -39,6 +39,14 @@ def test_any_order_of_loads_gives_the_latest_versions(spark, bronze, monkeypatch
     assert as_bag(store.read().collect()) == as_bag(keep_latest(bronze).collect())
 
 
+def test_a_large_load_is_written_once(spark):
+    store = latest.LatestVersions(spark, fresh_folder(spark, "latest-test"), 4)
+    for first in (0, 20):
+        made_up = {"cufe_cude": F.col("id").cast("string"), preset.LOAD_TIME: F.lit(f"t{first}")}
+        store.add(spark.range(first, first + 30).select(*[made_up.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMA]))
+        assert store._newest("all") and not store._newest("recent")
+
+
 def test_only_the_load_is_shuffled(spark, bronze, monkeypatch):
     monkeypatch.setattr(latest, "MERGED_SHARE", 9.0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
