@@ -8,7 +8,7 @@ is done in two steps.
 
 1. Every window of ``length`` bytes is named by the smallest hash of the short
    grams inside it.  Neighbouring windows named by the same gram form a segment,
-   about one for 40 bytes.  Segments are sorted by name, content and position.  Equal
+   about one for 30 bytes.  Segments are sorted by name, content and position.  Equal
    segments repeat as a whole, all but the first, and a segment whose name no
    other has cannot repeat at all.
 2. What is left are first occurrences of different segments with one name.
@@ -24,18 +24,19 @@ end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import free_finished_shuffles, written
 
 LENGTH = 100
-GRAM = 24
+# Longer grams make more segments, but fewer of them share a name by chance and are sorted byte by byte.
+GRAM = 40
 # Bytes by which suffixes are put in order before their hashes; more of them only make the sorted rows larger.
 LEADING = 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -190,13 +191,26 @@ def _sorted_suffixes(suffixes: DataFrame) -> DataFrame:
     )
 
 
+def _written_from_kept(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """``compare(rows)``, written once.
+
+    A range partitioning reads its input twice, first for the splitters and
+    then to deal the rows out.  The rows are kept on the executors' disks
+    meanwhile, so that no text is hashed a second time.
+    """
+    kept = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        return written(compare(kept), name)
+    finally:
+        kept.unpersist()
+        free_finished_shuffles(rows.sparkSession)
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """Stretches of repeated bytes: ``key``, ``start`` and ``end``, not merged; ``docs`` has a unique long ``key`` and a ``text``."""
-    found = written(_sorted_segments(_all_segments(docs, length, gram)), "shared-segments")
-    free_finished_shuffles(docs.sparkSession)
+    found = _written_from_kept(_all_segments(docs, length, gram), _sorted_segments, "shared-segments")
     whole = found.where("repeats").select("key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
-    compared = written(_sorted_suffixes(_suffixes(docs, found.where("not repeats"), length)), "suffixes")
-    free_finished_shuffles(docs.sparkSession)
+    compared = _written_from_kept(_suffixes(docs, found.where("not repeats"), length), _sorted_suffixes, "suffixes")
     # Two rows of every partition meet here.
     edges = compared.where("edge > 0").orderBy("partition", "edge").collect()
     across = [(b["key"], b["start"]) for a, b in zip(edges, edges[1:]) if a["edge"] == 2 and b["edge"] == 1 and a[:2] == b[:2]]

@@ -179,3 +179,16 @@ def test_archives_give_back_their_captures(spark):
             assert (capture["record_type"], capture["refers_to"], bytes(capture["payload"])) == ("revisit", "urn:capture:2", b"")
         else:
             assert (capture["record_type"], capture["refers_to"], bytes(capture["payload"])) == ("response", None, (text or "").encode())
+
+
+def test_texts_are_cut_into_segments_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000, numPartitions=4).mapInArrow(counted, "id long")
+    assert repeats._written_from_kept(rows, lambda kept: kept.repartitionByRange("id"), "counted").count() == 1000
+    assert seen.value == 1000
