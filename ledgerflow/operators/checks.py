@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,13 +115,22 @@ def check_not_null(models: Mapping[str, DataFrame], rules=NOT_NULL_RULES) -> Dat
     return _row_rules(models, rules, ()).select("model", "column_name", "failures")
 
 
+def _packed(table: DataFrame, column: str) -> list[Column]:
+    """Columns that are equal where ``column`` is: lower-case hexadecimal texts, as document ids are, go by their bytes, half as long."""
+    if table.schema[column].dataType != T.StringType():
+        return [F.col(column)]
+    as_bytes = F.unhex(column)
+    is_hex = F.coalesce(F.lower(F.hex(as_bytes)) == F.col(column), F.lit(False))
+    return [F.when(is_hex, as_bytes).alias("_bytes"), F.when(~is_hex, F.col(column)).alias("_text")]
+
+
 def check_unique(models: Mapping[str, DataFrame], rules=UNIQUE_RULES) -> DataFrame:
     """Number of distinct non-null values occurring in more than one row."""
     parts = []
     for model, column in rules:
         repeated = (
             models[model].filter(F.col(column).isNotNull())
-            .groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(*_packed(models[model], column)).agg(F.count(F.lit(1)).alias("n"))
             .agg(F.count_if(F.col("n") > 1).alias("failures"))
         )
         parts.append(repeated.select(

@@ -158,3 +158,11 @@ def test_orphans_are_counted_by_row(spark):
     models = {"child": child, "parent": parent}
     assert check_relationships(models, [("child", "k", "parent", "p")]).first()["failures"] == 3
     assert check_relationships(models, [("parent", "p", "parent", "p")]).first()["failures"] == 0
+
+
+def test_hexadecimal_ids_are_compared_by_their_bytes(spark):
+    ids = ["ab" * 48, "ab" * 48, "AB" * 48, "xyz", "xyz", "", "", "0", "00", None, None]
+    documents = spark.createDataFrame([(id_,) for id_ in ids], "cufe_cude string")
+    assert checks.check_unique({"doc": documents}, [("doc", "cufe_cude")]).first()["failures"] == 3
+    packed = documents.limit(1).select(*checks._packed(documents, "cufe_cude")).first()
+    assert (bytes(packed[0]), packed[1]) == (b"\xab" * 48, None)
