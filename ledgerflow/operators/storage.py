@@ -28,7 +28,7 @@ from ledgerflow.operators.bronze import add_period, pseudonymize
 from ledgerflow.operators.contract import accepted_workbooks, check_contract, workbook_load_audit
 from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.totals import exact_cent_total
-from ledgerflow.session import fresh_folder, path_exists
+from ledgerflow.session import COMPRESSION, fresh_folder, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +103,7 @@ def write_month_partitions(lines: DataFrame, folder: str) -> None:
     task and month.
     """
     ordered = lines.hint("rebalance", "anio", "mes").sortWithinPartitions("anio", "mes", *CLUSTER_COLUMNS)
-    _dynamic_overwrite(ordered.write).partitionBy("anio", "mes").parquet(folder)
+    _dynamic_overwrite(ordered.write).partitionBy("anio", "mes").parquet(folder, compression=COMPRESSION)
 
 
 def read_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +203,7 @@ def replace_table_months(df: DataFrame, table: str, location: str) -> None:
     refreshed.
     """
     ordered = df.hint("rebalance", "periodo").sortWithinPartitions("periodo", *CLUSTER_COLUMNS)
-    _dynamic_overwrite(ordered.write).partitionBy("periodo").parquet(location)
+    _dynamic_overwrite(ordered.write).partitionBy("periodo").parquet(location, compression=COMPRESSION)
     df.sparkSession.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     df.sparkSession.catalog.refreshTable(table)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow import __version__, preset
 from ledgerflow.operators import checks, dimensions, facts, silver, storage
 from ledgerflow.operators.bronze import bronze_history
-from ledgerflow.session import id_salt, storage_root
+from ledgerflow.session import COMPRESSION, id_salt, storage_root
 from ledgerflow.sources.tables import MODEL_TABLES, ExportTables, read_export_tables
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ class StepLog:
 
 
 def _write(df: DataFrame, location: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(location)
+    df.write.mode("overwrite").parquet(location, compression=COMPRESSION)
     return df.sparkSession.read.parquet(location)
 
 

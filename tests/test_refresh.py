@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import facts, storage
 from ledgerflow.plans import refresh
@@ -77,3 +78,11 @@ def test_published_models_come_from_the_given_folder_after_a_refresh(spark, data
     assert published.join(rows, "cufe_cude", "left_anti").isEmpty()
     classified = jobs.silver_classified(spark, f"{data_root}/sf0.01").filter("categoria IN ('venta', 'compra', 'pago_prestadores')")
     assert published.count() == classified.count()
+
+
+def test_random_ids_take_half_their_size_on_disk(spark):
+    ids = spark.range(20_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("cufe_cude"))
+    target = tempfile.mkdtemp(prefix="refresh-")
+    refresh._write(ids, f"{target}/ids")
+    size = sum(os.path.getsize(f"{target}/ids/{name}") for name in os.listdir(f"{target}/ids") if name.endswith(".parquet"))
+    assert size < 0.65 * 64 * 20_000
