@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from ledgerflow import preset
 from ledgerflow.operators.bronze import BRONZE_SCHEMA
 from ledgerflow.operators.silver import keep_latest
-from ledgerflow.session import fresh_folder, path_exists
+from ledgerflow.session import COMPRESSION, fresh_folder, path_exists
 
 # Recent versions are merged into the large table from this share of its rows on.
 MERGED_SHARE = 0.1
@@ -83,7 +83,7 @@ class LatestVersions:
 
     def _store(self, rows: DataFrame, kind: str, loads: int) -> DataFrame:
         location = f"{self.folder}/{kind}-{loads:09d}-{uuid.uuid4().hex[:8]}"
-        rows.write.format("parquet").bucketBy(self.buckets, KEY).sortBy(KEY).option("path", location).saveAsTable(self._table_name(location))
+        rows.write.format("parquet").bucketBy(self.buckets, KEY).sortBy(KEY).option("path", location).option("compression", COMPRESSION).saveAsTable(self._table_name(location))
         return self._table(location)
 
     def _tables(self) -> tuple[int, DataFrame | None, DataFrame | None]:
@@ -94,9 +94,13 @@ class LatestVersions:
         return max(table[0] for table in (large, recent, (0, "")) if table), *(self._table(table[1]) if table else None for table in (large, recent))
 
     def _dealt(self, load: DataFrame) -> DataFrame:
-        """One row per key of a load, dealt out like the stored tables."""
+        """One row per key of a load, dealt out like the stored tables.
+
+        Versions are compared by the key that deals them out, so that Spark
+        shuffles the load once if it uses as many partitions as there are buckets.
+        """
         key = F.coalesce(F.concat(F.lit("="), F.col("cufe_cude")), F.lit(""))
-        return keep_latest(load.select(*BRONZE_SCHEMA.names)).select(key.alias(KEY), "*").repartition(self.buckets, KEY)
+        return keep_latest(load.select(key.alias(KEY), *BRONZE_SCHEMA.names), KEY).repartition(self.buckets, KEY)
 
     def changes(self, load: DataFrame, sign: str) -> DataFrame:
         """What adding a load would change: versions it replaces, with -1 in the column ``sign``, and new latest ones, with 1.
@@ -139,7 +143,7 @@ class LatestVersions:
 def add_history(store: LatestVersions, bronze: DataFrame) -> None:
     """Fill a store from a bronze history, one load for every year of load times: a large load costs little more than a small one."""
     spark, folder = store.spark, fresh_folder(store.spark, "history-by-load")
-    bronze.withColumn("_anio_carga", F.substring(preset.LOAD_TIME, 1, 4)).write.partitionBy("_anio_carga").parquet(folder)
+    bronze.withColumn("_anio_carga", F.substring(preset.LOAD_TIME, 1, 4)).write.partitionBy("_anio_carga").parquet(folder, compression=COMPRESSION)
     history = spark.read.schema(T.StructType([*BRONZE_SCHEMA.fields, T.StructField("_anio_carga", T.StringType())])).parquet(folder)
     for year in [row[0] for row in history.select("_anio_carga").distinct().orderBy("_anio_carga").collect()]:
         store.add(history.filter(F.col("_anio_carga") == year))

@@ -82,3 +82,10 @@ def test_changes_of_a_load_are_what_it_replaces(spark):
     store.add(second)
     assert changed(second) == [] == changed(first)
     assert changed(lines(("a", "t4", 3.0), ("d3", "t3", 3.0))) == [(-1, "a", "t3", 2.0), (-1, "d3", "t2", 1.0), (1, "a", "t4", 3.0), (1, "d3", "t3", 3.0)]
+
+
+def test_a_load_is_shuffled_once(spark, bronze):
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = latest.LatestVersions(spark, fresh_folder(spark, "latest-test"), buckets)
+    plan = store._dealt(bronze)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\((?:_clave|cufe_cude)#", plan)) == 1
